@@ -117,6 +117,11 @@ def vehicle_stats(matches: DataFrame, keys=("bh", "kind")) -> DataFrame:
     per_time = matches.groupBy(*keys, "carno", "pos_time").agg(
         F.count(F.lit(1)).alias("n"),
         F.collect_set(F.struct("pos_lat", "pos_lon")).alias("positions"))
+    return finish_stats(per_time, keys)
+
+
+def finish_stats(per_time: DataFrame, keys=("bh", "kind")) -> DataFrame:
+    """Per-(zone, plate) totals from per-(zone, plate, time) partials."""
     return per_time.groupBy(*keys, "carno").agg(
         F.sum("n").alias("pings"),
         F.max("pos_time").alias("last_time"),
