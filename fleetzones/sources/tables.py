@@ -49,3 +49,11 @@ def read_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 
 def read_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, ZONES)
+
+
+def stream_location(path: str) -> tuple[str, str | None]:
+    """A streaming file source reads a folder: a table stored as one file is
+    read through its folder with a file-name filter."""
+    if os.path.isfile(path):
+        return os.path.dirname(path), os.path.basename(path)
+    return path, None

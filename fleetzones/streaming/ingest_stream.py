@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fleetzones.operators import quality
 from fleetzones.plans.sinks import _exists
 from fleetzones.sources.schemas import FEED_COLUMNS, FEED_SCHEMA
-from fleetzones.sources.tables import MAIN_FEED, SECOND_FEED
+from fleetzones.sources.tables import MAIN_FEED, SECOND_FEED, stream_location
 
 
 def stream_raw_feeds(spark: SparkSession, main_path: str, second_path: str,
@@ -29,7 +29,10 @@ def stream_raw_feeds(spark: SparkSession, main_path: str, second_path: str,
         r = spark.readStream.schema(FEED_SCHEMA)
         if max_files_per_trigger:
             r = r.option("maxFilesPerTrigger", int(max_files_per_trigger))
-        return r.parquet(path).select(F.lit(name).alias("feed"), *FEED_COLUMNS)
+        folder, pattern = stream_location(path)
+        if pattern:
+            r = r.option("pathGlobFilter", pattern)
+        return r.parquet(folder).select(F.lit(name).alias("feed"), *FEED_COLUMNS)
     return read(main_path, MAIN_FEED).unionByName(read(second_path, SECOND_FEED))
 
 

@@ -33,7 +33,7 @@ from fleetzones.operators.zones import zone_profile
 from fleetzones.plans.sinks import _exists, replace_partitions
 from fleetzones.sources.feeds import feed_pings
 from fleetzones.sources.schemas import FEED_SCHEMA
-from fleetzones.sources.tables import MAIN_FEED, SECOND_FEED
+from fleetzones.sources.tables import MAIN_FEED, SECOND_FEED, stream_location
 
 
 def stream_feeds(spark: SparkSession, main_path: str, second_path: str,
@@ -43,7 +43,10 @@ def stream_feeds(spark: SparkSession, main_path: str, second_path: str,
         r = spark.readStream.schema(FEED_SCHEMA)
         if max_files_per_trigger:
             r = r.option("maxFilesPerTrigger", int(max_files_per_trigger))
-        return r.parquet(path)
+        folder, pattern = stream_location(path)
+        if pattern:
+            r = r.option("pathGlobFilter", pattern)
+        return r.parquet(folder)
     return feed_pings(read(main_path), MAIN_FEED).unionByName(feed_pings(read(second_path), SECOND_FEED))
 
 
