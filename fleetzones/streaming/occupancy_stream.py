@@ -197,16 +197,21 @@ class OccupancyStream:
         self.emit_closed(through=self.span_end)
 
     def read_summary(self) -> DataFrame:
-        return self.spark.read.parquet(self.layout.summary).select(
+        return self.spark.read.schema(
+            "bh string, id_bh bigint, aggregated_quantity int, window_end timestamp, window_start timestamp"
+        ).parquet(self.layout.summary).select(
             "window_start", "window_end", "bh", "id_bh", "aggregated_quantity")
 
     def read_detail(self) -> DataFrame:
-        return self.spark.read.parquet(self.layout.detail).select(
+        return self.spark.read.schema(
+            "bh string, carno string, pos_time timestamp, pos_lat double, pos_lon double, "
+            "window_end timestamp, window_start timestamp").parquet(self.layout.detail).select(
             "window_start", "window_end", "bh", "carno", "pos_time", "pos_lat", "pos_lon")
 
     def read_alerts(self) -> DataFrame:
         if not _exists(self.spark, self.layout.alerts):
             return self.spark.createDataFrame(
                 [], "window_start timestamp, bh string, aggregated_quantity int")
-        return self.spark.read.parquet(self.layout.alerts).select(
+        return self.spark.read.schema(
+            "bh string, aggregated_quantity int, window_start timestamp").parquet(self.layout.alerts).select(
             "window_start", "bh", "aggregated_quantity")
