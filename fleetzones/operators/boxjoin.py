@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from fleetzones import defaults
 from fleetzones.functions import is_finite
-from fleetzones.operators.sizing import maybe_broadcast
+from fleetzones.operators.sizing import BROADCAST_ROW_LIMIT
 
 BOX_COLUMNS = ["min_lon", "max_lon", "min_lat", "max_lat"]
 
@@ -74,7 +74,10 @@ def join_points_to_boxes(points: DataFrame, boxes: DataFrame, lon: str = "pos_lo
     """
     payload = [c for c in boxes.columns if c not in BOX_COLUMNS]
     cells = box_cells(boxes, cell, max_cells).select("_lvl", "_cx", "_cy", *boxes.columns)
-    levels = box_levels(boxes, cell, max_cells) or [0]
+    # one small action over the zone-derived cells: the grid levels in use and
+    # the cell count that decides whether the cell table is broadcast
+    plan = cells.agg(F.count(F.lit(1)).alias("n"), F.collect_set("_lvl").alias("levels")).first()
+    levels = sorted(plan["levels"]) or [0]
     pts = points.where(is_finite(lon) & is_finite(lat))
     keys = [F.struct(F.lit(lv).alias("l"),
                      F.floor(F.col(lon) / F.lit(cell * 2.0 ** lv)).alias("x"),
@@ -85,7 +88,8 @@ def join_points_to_boxes(points: DataFrame, boxes: DataFrame, lon: str = "pos_lo
         pts = pts.withColumn("_k", F.explode(F.array(*keys)))
     pts = pts.select("*", F.col("_k.l").alias("_lvl"), F.col("_k.x").alias("_cx"),
                      F.col("_k.y").alias("_cy")).drop("_k")
-    joined = pts.join(maybe_broadcast(cells), ["_lvl", "_cx", "_cy"])
+    side = F.broadcast(cells) if plan["n"] <= BROADCAST_ROW_LIMIT else cells
+    joined = pts.join(side, ["_lvl", "_cx", "_cy"])
     inside = ((F.col(lon) > F.col("min_lon")) & (F.col(lon) < F.col("max_lon"))
               & (F.col(lat) > F.col("min_lat")) & (F.col(lat) < F.col("max_lat")))
     return joined.where(inside).select(*points.columns, *[c for c in payload if c not in points.columns])

@@ -32,7 +32,6 @@ def zone_profile(zones: DataFrame, area_label: str = defaults.AREA_LABEL) -> Dat
     """One aggregate pass over the vertices giving, per zone: type row, kind,
     vertex counts, bounding box of usable vertices and label statistics."""
     usable = _usable()
-    label = strip_ctl("leixin")
     prof = zones.groupBy("bh").agg(
         F.min_by(F.struct("leixin", "regin"), "id").alias("_type_row"),
         F.count(F.lit(1)).alias("n_vertices"),
@@ -41,8 +40,6 @@ def zone_profile(zones: DataFrame, area_label: str = defaults.AREA_LABEL) -> Dat
         F.max(F.when(usable, F.col("pos_lon"))).alias("max_lon"),
         F.min(F.when(usable, F.col("pos_lat"))).alias("min_lat"),
         F.max(F.when(usable, F.col("pos_lat"))).alias("max_lat"),
-        F.count_distinct(label).alias("_labels"),
-        F.max(F.col("leixin").isNull().cast("int")).alias("_has_null_label"),
     )
     raw_type = F.col("_type_row.leixin")
     return prof.select(
@@ -52,7 +49,6 @@ def zone_profile(zones: DataFrame, area_label: str = defaults.AREA_LABEL) -> Dat
         raw_type.alias("raw_type"),
         F.col("_type_row.regin").alias("regin"),
         "n_vertices", "usable_vertices", "min_lon", "max_lon", "min_lat", "max_lat",
-        (F.col("_labels") + F.col("_has_null_label")).alias("distinct_labels"),
     )
 
 
@@ -75,9 +71,9 @@ def zone_vertices(zones: DataFrame, bh: str) -> DataFrame:
 
 
 def road_squares(zones: DataFrame, half_width: float = defaults.ROAD_HALF_WIDTH,
-                 area_label: str = defaults.AREA_LABEL) -> DataFrame:
+                 area_label: str = defaults.AREA_LABEL, profile: DataFrame | None = None) -> DataFrame:
     """The open square around every usable vertex of every road."""
-    kinds = zone_profile(zones, area_label).select("bh", "kind")
+    kinds = (profile if profile is not None else zone_profile(zones, area_label)).select("bh", "kind")
     h = F.lit(float(half_width))
     return (zones.where(_usable())
             .join(kinds.where(F.col("kind") == "road").select("bh"), "bh")
@@ -93,7 +89,7 @@ def zone_boxes(zones: DataFrame, half_width: float = defaults.ROAD_HALF_WIDTH,
     prof = zone_profile(zones, area_label)
     areas = prof.where(F.col("kind") == "area").select(
         "bh", "kind", F.col("bh").alias("box_id"), "min_lon", "max_lon", "min_lat", "max_lat")
-    squares = road_squares(zones, half_width, area_label).select(
+    squares = road_squares(zones, half_width, area_label, profile=prof).select(
         "bh", F.lit("road").alias("kind"), F.col("id").alias("box_id"),
         "min_lon", "max_lon", "min_lat", "max_lat")
     return areas.unionByName(squares)
@@ -102,7 +98,10 @@ def zone_boxes(zones: DataFrame, half_width: float = defaults.ROAD_HALF_WIDTH,
 def zone_geometry_issues(zones: DataFrame, area_label: str = defaults.AREA_LABEL,
                          road_label: str = defaults.ROAD_LABEL) -> DataFrame:
     """Audit of zones the occupancy rules treat oddly."""
-    prof = zone_profile(zones, area_label)
+    label_of_row = strip_ctl("leixin")
+    labels = zones.groupBy("bh").agg(
+        (F.count_distinct(label_of_row) + F.max(F.col("leixin").isNull().cast("int"))).alias("distinct_labels"))
+    prof = zone_profile(zones, area_label).join(labels, "bh")
     label = strip_ctl("raw_type")
     return prof.select(
         "bh", "kind",

@@ -84,3 +84,7 @@ def road_fit_regularized(spark: SparkSession, d: str) -> DataFrame:
 
 def road_residuals(spark: SparkSession, d: str) -> DataFrame:
     return rg.road_residuals(read_zones(spark, d))
+
+
+def libsvm_rejects(spark: SparkSession, d: str) -> DataFrame:
+    return parse_libsvm_lines(read_table(spark, d, LIBSVM_LINES))[1]
