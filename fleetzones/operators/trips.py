@@ -58,13 +58,13 @@ def pickup_dropoff_matrix(pings: DataFrame, zones: DataFrame) -> DataFrame:
     for c in texts:
         ok = ok & parse_decimal(c).isNotNull()
     trips = (_timed_plates(pings).where(ok).select("carno", "pos_time", *texts).distinct()
-             .select(F.xxhash64("carno", "pos_time", *texts).alias("_h"), "carno", "pos_time", *texts,
+             .select("carno", "pos_time", *texts,
                      parse_decimal("getpos_lat").alias("pos_lat"), parse_decimal("getpos_lon").alias("pos_lon"),
                      parse_decimal("stoppos_lat").alias("d_lat"), parse_decimal("stoppos_lon").alias("d_lon")))
     boxes = _area_boxes(zones)
     origin = join_points_to_boxes(trips, boxes.withColumnRenamed("bh", "from_bh"))
     dest = join_points_to_boxes(
-        origin.select("_h", "carno", "pos_time", *texts, "from_bh", "d_lat", "d_lon"),
+        origin.select("carno", "pos_time", *texts, "from_bh", "d_lat", "d_lon"),
         boxes.withColumnRenamed("bh", "to_bh"), lon="d_lon", lat="d_lat")
     return dest.groupBy("from_bh", "to_bh").agg(F.count(F.lit(1)).alias("trips"))
 

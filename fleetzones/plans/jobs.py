@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
 
 from fleetzones import defaults
-from fleetzones.functions import as_timestamp, window_floor
+from fleetzones.functions import as_timestamp, detail_key, summary_key
 from fleetzones.operators import occupancy as occ
 from fleetzones.operators import quality
 from fleetzones.operators.sizing import maybe_broadcast
@@ -106,13 +106,14 @@ def backfill(spark: SparkSession, pings: DataFrame, zones: DataFrame, range_star
              params: occ.OccupancyParams | None = None) -> DataFrame:
     """Recompute a range of windows and replace what both tables hold for it.
 
-    Every window of the range is written, so dynamic partition overwrite
-    replaces exactly the range's partitions (empty windows get zero rows in the
-    summary, which also clears stale detail partitions through an empty
-    overwrite of the summary side)."""
+    Every window of the range has summary rows (zeros included), so dynamic
+    partition overwrite replaces exactly the range's summary partitions.  The
+    detail table is replaced the same way; when a window of the range lost all
+    its detail rows, the table is rewritten from a staged copy so that window
+    ends up empty.  Partitions are swapped at job commit, so readers see the
+    old or the new range."""
     run_time = occ.to_instant(as_of) if as_of is not None else datetime.now(timezone.utc)
     res = backfill_rows(pings, zones, range_start, range_end, minutes, params)
-    from fleetzones.functions import detail_key, summary_key
     summary = res.summary.select(
         summary_key("window_start", "window_end", "bh").alias("id"),
         F.col("id_bh").cast("string").alias("id_bh"), as_timestamp(run_time).alias("compute_time"),
