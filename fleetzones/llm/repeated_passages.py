@@ -8,8 +8,8 @@ windows have equal minimisers, so no repeat is split between buckets.
 
 Two steps keep the shuffle small and even.  Minimisers are counted first, and
 only strings whose minimiser occurs again are sent.  Where one occurs very often
-(a passage shared by a large part of the corpus), its windows are counted
-one by one instead, by their 128-bit hash, with partial sums before the shuffle.
+(a passage shared by a large part of the corpus), equal strings are merged before
+the shuffle and their windows counted one by one, so no bucket grows with it.
 """
 
 from __future__ import annotations
@@ -18,13 +18,13 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetzones.llm.groups import sorted_groups
 from fleetzones.llm.shingles import mix, runs, word_hashes
-from fleetzones.llm.store import settled
+from fleetzones.llm.store import settled, written
 
 #: Occurrences from which on a minimiser's windows are counted one by one.
 CROWDED = 400
@@ -60,63 +60,87 @@ def _minimisers(window: int, seed: int):
     return run
 
 
-def _strings(window: int, seed: int):
-    """The super-k-mers of the minimisers listed with each text: as a string,
-    or for crowded ones as one row for each window."""
-    second = np.uint64(0x9E3779B97F4A7C15)
+_SECOND = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _wide_runs(hashes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two independent hashes of every run of words, 128 bits together."""
+    return runs(hashes, length), runs(mix(hashes ^ _SECOND), length)
+
 
+def _strings(window: int, seed: int):
+    """The super-k-mers of the minimisers listed with each text."""
     def run(batches):
         for batch in batches:
-            out: dict[str, list] = {k: [] for k in ("row", "start", "minimiser", "string", "high", "low")}
+            out: list[tuple] = []
             for row, text, wanted, crowded in zip(*(c.to_pylist() for c in batch.columns)):
-                words, hashes = text.split(), word_hashes(text)
-                keys, first, count = _super_kmers(hashes, window, seed)
+                words = text.split()
+                keys, first, count = _super_kmers(word_hashes(text), window, seed)
                 keys = keys.view(np.int64)
-                crowd = np.isin(keys, np.array(crowded, np.int64))
-                for i in np.flatnonzero(np.isin(keys, np.array(wanted, np.int64)) & ~crowd):
-                    out["row"].append(row)
-                    out["start"].append(int(first[i]))
-                    out["minimiser"].append(int(keys[i]))
-                    out["string"].append(b" ".join(words[first[i]:first[i] + count[i] + window - 1]))
-                    out["high"].append(None)
-                    out["low"].append(None)
-                if crowd.any():
-                    at = np.flatnonzero(np.repeat(crowd, count))
-                    high, low = runs(hashes, window)[at], runs(mix(hashes ^ second), window)[at]
-                    out["row"] += [row] * len(at)
-                    out["start"] += at.tolist()
-                    out["minimiser"] += [None] * len(at)
-                    out["string"] += [None] * len(at)
-                    out["high"] += high.view(np.int64).tolist()
-                    out["low"] += low.view(np.int64).tolist()
-            types = {"string": pa.binary()}
-            yield pa.RecordBatch.from_arrays([pa.array(v, types.get(k, pa.int64())) for k, v in out.items()],
-                                             names=list(out))
+                at = np.flatnonzero(np.isin(keys, np.array(wanted, np.int64)))
+                crowd = np.isin(keys[at], np.array(crowded, np.int64))
+                for key, begin, n, many in zip(keys[at].tolist(), first[at].tolist(), count[at].tolist(), crowd.tolist()):
+                    string = b" ".join(words[begin:begin + n + window - 1])
+                    out.append((row, begin, None if many else key, xxhash.xxh3_128_digest(string) if many else None, string))
+            types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 5, types)],
+                                             names=["row", "start", "minimiser", "name", "string"])
+    return run
+
+
+def _windows(strings: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """String and position of every window, and its two hashes."""
+    hashes = word_hashes(b" ".join(strings))
+    words = np.fromiter((s.count(b" ") + 1 for s in strings), np.int64, len(strings))
+    count, first = words - window + 1, np.cumsum(words) - words
+    owner = np.repeat(np.arange(len(strings)), count)
+    place = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
+    high, low = (h[first[owner] + place] for h in _wide_runs(hashes, window))
+    return owner, place, high, low
+
+
+def _repeats_in_buckets(window: int):
+    """Sort the windows of whole buckets; return the runs of those that occur
+    more than once, as word spans."""
+    def repeats(table: pa.Table) -> pa.RecordBatch:
+        owner, place, high, low = _windows(table["string"].to_pylist(), window)
+        order = np.lexsort((low, high))
+        same = (high[order][1:] == high[order][:-1]) & (low[order][1:] == low[order][:-1])
+        again = np.zeros(len(order), bool)
+        again[order[1:][same]] = again[order[:-1][same]] = True
+        hit = np.flatnonzero(again)
+        opens = np.ones(len(hit), bool)
+        opens[1:] = (hit[1:] != hit[:-1] + 1) | (owner[hit[1:]] != owner[hit[:-1]])
+        begins, ends = hit[opens], hit[np.append(opens[1:], True)] if len(hit) else hit
+        start = table["start"].to_numpy()[owner[begins]]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(table["row"].to_numpy()[owner[begins]]), pa.array(start + place[begins]),
+             pa.array(start + place[ends] + window)], names=["row", "begin", "end"])
+
+    def run(batches):
+        held = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = table if held is None else pa.concat_tables([held, table])
+            keys = table["minimiser"].to_numpy()
+            last = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
+            if last:  # the last bucket may go on in the next batch
+                yield repeats(table.slice(0, last))
+            held = table.slice(last)
+        if held is not None and held.num_rows:
+            yield repeats(held)
     return run
 
 
-def _repeats_in_bucket(window: int):
-    """Sort the windows of a bucket's strings; return the runs of those that
-    occur more than once, as word spans."""
+def _named_windows(window: int):
+    """One row for each window of the strings given with their names."""
     def run(batches):
-        for bucket in sorted_groups(batches, "minimiser"):
-            rows, starts = bucket["row"].to_pylist(), bucket["start"].to_pylist()
-            windows = []
-            for i, string in enumerate(bucket["string"].to_pylist()):
-                words = string.split(b" ")
-                windows += [(b" ".join(words[k:k + window]), i, k) for k in range(len(words) - window + 1)]
-            windows.sort()
-            hits = sorted({(w[1], w[2]) for a, b in zip(windows, windows[1:]) if a[0] == b[0] for w in (a, b)})
-            out: list[list[int]] = []
-            for i, k in hits:
-                begin = starts[i] + k
-                if out and out[-1][0] == rows[i] and out[-1][1] <= begin <= out[-1][2]:
-                    out[-1][2] = begin + window
-                else:
-                    out.append([rows[i], begin, begin + window])
-            if out:
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)],
-                                                 names=["row", "begin", "end"])
+        for batch in batches:
+            owner, place, high, low = _windows(batch.column(2).to_pylist(), window)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(owner)), batch.column(1).take(pa.array(owner)), pa.array(place),
+                 pa.array(high.view(np.int64)), pa.array(low.view(np.int64))],
+                names=["name", "times", "place", "high", "low"])
     return run
 
 
@@ -145,24 +169,31 @@ def _cut(batches):
 
 
 def repeated_spans(texts: DataFrame, window: int = 35, seed: int = 8) -> DataFrame:
-    """``row``, ``begin``, ``end``: word spans of ``texts`` (``row`` long,
-    ``text`` binary) covered by windows that also start elsewhere."""
+    """``row`` and the arrays ``begin`` and ``end``: word spans of ``texts``
+    (``row`` long, ``text`` binary) covered by windows that also start elsewhere."""
     found = texts.where("row is not null").mapInArrow(_minimisers(window, seed), "row long, minimiser long, times long")
     again = (found.groupBy("minimiser").agg(F.sum("times").alias("times")).where("times > 1")
              .select("minimiser", (F.col("times") > CROWDED).alias("crowded")))
     wanted = (found.select("row", "minimiser").join(again, "minimiser").groupBy("row")
               .agg(F.collect_set("minimiser").alias("wanted"),
                    F.collect_set(F.when(F.col("crowded"), F.col("minimiser"))).alias("crowded")))
-    sent = settled(texts.join(wanted, "row").select("row", "text", "wanted", "crowded").mapInArrow(
-        _strings(window, seed),
-        "row long, start long, minimiser long, string binary, high long, low long"))
-    strings = sent.where("string is not null").select("row", "start", "minimiser", "string")
-    spans = (strings.repartition("minimiser").sortWithinPartitions("minimiser", "row", "start")
-             .mapInArrow(_repeats_in_bucket(window), "row long, begin long, end long"))
-    single = sent.where("string is null").select("row", "start", "high", "low")
-    common = single.groupBy("high", "low").agg(F.count("*").alias("times")).where("times > 1").drop("times")
-    return spans.union(single.join(common, ["high", "low"])
-                       .select("row", F.col("start").alias("begin"), (F.col("start") + window).alias("end")))
+    sent = written(texts.join(wanted, "row").select("row", "text", "wanted", "crowded").mapInArrow(
+        _strings(window, seed), "row long, start long, minimiser long, name binary, string binary"))
+
+    calm = sent.where("name is null").select("row", "start", "minimiser", "string")
+    spans = (calm.repartition("minimiser").sortWithinPartitions("minimiser")
+             .mapInArrow(_repeats_in_buckets(window), "row long, begin long, end long")
+             .select("row", F.array("begin").alias("begin"), F.array("end").alias("end")))
+
+    crowd = sent.where("name is not null")
+    single = (crowd.groupBy("name").agg(F.count("*").alias("times"), F.first("string").alias("string"))
+              .select("name", "times", "string")
+              .mapInArrow(_named_windows(window), "name binary, times long, place long, high long, low long"))
+    common = single.groupBy("high", "low").agg(F.sum("times").alias("times")).where("times > 1").drop("times")
+    places = single.join(common, ["high", "low"]).groupBy("name").agg(F.collect_list("place").alias("places"))
+    begin = F.transform("places", lambda place: place + F.col("start"))
+    return spans.union(crowd.select("row", "start", "name").join(places, "name")
+                       .select("row", begin.alias("begin"), F.transform(begin, lambda at: at + window).alias("end")))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 35) -> DataFrame:
@@ -179,7 +210,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     texts = docs.select(F.col(id_col).cast("long").alias("row"), F.col(text_col).cast("binary").alias("text"))
     single = settled(repeated_spans(texts, window))
-    spans = single.groupBy("row").agg(F.collect_list("begin").alias("begin"), F.collect_list("end").alias("end"))
+    spans = single.groupBy("row").agg(F.flatten(F.collect_list("begin")).alias("begin"),
+                                       F.flatten(F.collect_list("end")).alias("end"))
     rest = [c for c in docs.columns if c not in (text_col, "n_words", "n_removed")]
     packed = docs.select(F.col(id_col).cast("long").alias("row"), F.col(text_col).cast("binary").alias("text"),
                          F.struct(*(F.col(c) for c in rest)).alias("rest"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from fleetzones.session import shared_dir
+from fleetzones.session import new_run_dir, shared_dir
 
 
 def settled(df: DataFrame) -> DataFrame:
@@ -13,3 +13,11 @@ def settled(df: DataFrame) -> DataFrame:
     if df.sparkSession.sparkContext.getCheckpointDir() is None:
         shared_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def written(df: DataFrame) -> DataFrame:
+    """As ``settled``, but as a compressed table, for wide rows with long or
+    repetitive strings."""
+    path = new_run_dir(df.sparkSession, "stage")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
