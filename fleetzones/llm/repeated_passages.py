@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 from fleetzones.llm.shingles import mix, runs, word_hashes
 from fleetzones.llm.store import settled, written
 
-#: Occurrences from which on a minimiser's windows are counted one by one.
-CROWDED = 400
+#: Strings that a bucket may hold, about 3 MB; the windows of fuller ones are
+#: counted one by one.
+CROWDED = 10_000
 
 
 def _super_kmers(hashes: np.ndarray, window: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -168,12 +169,12 @@ def _cut(batches):
             names=["row", "n_words", "n_removed", "kept", *batch.schema.names[4:]])
 
 
-def repeated_spans(texts: DataFrame, window: int = 35, seed: int = 8) -> DataFrame:
+def repeated_spans(texts: DataFrame, window: int = 35, seed: int = 8, crowded: int = CROWDED) -> DataFrame:
     """``row`` and the arrays ``begin`` and ``end``: word spans of ``texts``
     (``row`` long, ``text`` binary) covered by windows that also start elsewhere."""
     found = texts.where("row is not null").mapInArrow(_minimisers(window, seed), "row long, minimiser long, times long")
     again = (found.groupBy("minimiser").agg(F.sum("times").alias("times")).where("times > 1")
-             .select("minimiser", (F.col("times") > CROWDED).alias("crowded")))
+             .select("minimiser", (F.col("times") > crowded).alias("crowded")))
     wanted = (found.select("row", "minimiser").join(again, "minimiser").groupBy("row")
               .agg(F.collect_set("minimiser").alias("wanted"),
                    F.collect_set(F.when(F.col("crowded"), F.col("minimiser"))).alias("crowded")))
