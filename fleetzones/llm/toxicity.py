@@ -165,7 +165,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     known = (texts.join(F.broadcast(scale), "id").select("label", "text")
              .mapInArrow(measure, "id int, features array<double>").toArrow())
     y = known["id"].to_numpy()
-    x = np.array(known["features"].to_pylist()).reshape(len(y), -1)
+    x = np.array(known["features"].to_pylist())
     weights = fit_logistic(x, y) if len(set(y.tolist())) == 2 else None
 
     def judge(batches):
