@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 # Leading or trailing characters with codes U+0000 to U+0020 (what Java's
 # String.trim removes; Spark's trim only removes spaces).
-_CTL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_CTL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 # A plain decimal number: optional sign, digits with an optional fraction.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # A decimal number that may carry an exponent, as in 1.5e-3.
-DECIMAL_OR_SCIENTIFIC = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_OR_SCIENTIFIC = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c) -> Column:

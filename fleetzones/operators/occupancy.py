@@ -105,7 +105,7 @@ def zone_hits(pings_w: DataFrame, zones: DataFrame, params: OccupancyParams | No
     m = match_zones(pings_w, zones, p)
     area = m.where(F.col("kind") == "area")
     dwell = dwell_pairs(area, p.threshold).select("bh", "carno")
-    area_hits = area.join(maybe_broadcast(dwell), ["bh", "carno"], "left_semi")
+    area_hits = area.join(dwell, ["bh", "carno"], "left_semi")
     road_hits = road_matches(m.where(F.col("kind") == "road"))
     cols = ["bh", "kind", "id", "carno", "pos_time", "pos_lat", "pos_lon"]
     return area_hits.select(*cols).unionByName(road_hits.select(*cols))
@@ -163,8 +163,11 @@ def zone_occupancy(pings: DataFrame, zones: DataFrame, start, end, as_of=None,
     p = params or OccupancyParams()
     s, e = check_window(start, end)
     as_of = to_instant(as_of) if as_of is not None else datetime.now(timezone.utc)
-    counted = _occupancy_stats(pings_in_window(pings, s, e), zones, p, ("bh", "kind"))
-    counts = counted.groupBy("bh").agg(F.count(F.lit(1)).alias("_q"))
+    matches = match_zones(pings_in_window(pings, s, e).select("carno", "pos_time", "pos_lat", "pos_lon"), zones, p)
+    counted = counted_vehicles(vehicle_stats(matches), p.threshold)
+    # counting needs no times, so only one row per zone and plate is shuffled
+    plates = matches.groupBy("bh", "kind", "carno").agg(F.count(F.lit(1)).alias("pings"))
+    counts = counted_vehicles(plates, p.threshold).groupBy("bh").agg(F.count(F.lit(1)).alias("_q"))
     catalog = zone_profile(zones, p.area_label).select("bh", "id_bh")
     ws, we = as_timestamp(s), as_timestamp(e)
     summary = (catalog.join(counts, "bh", "left")

@@ -70,10 +70,11 @@ def pickup_dropoff_matrix(pings: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def fare_by_company_day(pings: DataFrame) -> DataFrame:
-    """Fares per company and UTC day; equal (plate, time, fare text) rows count once."""
+    """Fares per company and UTC day; equal (plate, time, fare text) rows count
+    once, for the least company that any of them names."""
     amount = parse_decimal("pay_amount")
     fares = (pings.where(F.col("pos_time").isNotNull() & (amount > 0))
-             .select("company", "carno", "pos_time", "pay_amount").distinct()
+             .groupBy("carno", "pos_time", "pay_amount").agg(F.min("company").alias("company"))
              .select("company", utc_date("pos_time").alias("day"), parse_decimal("pay_amount").alias("amt")))
     return fares.groupBy("company", "day").agg(
         F.count(F.lit(1)).alias("fares"), F.sum("amt").alias("total"), F.avg("amt").alias("mean_fare"))

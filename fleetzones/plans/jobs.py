@@ -1,8 +1,7 @@
 """Jobs that write: the occupancy run, its scheduled entry point, backfill,
 upsert and batch ingest.
 
-Each job plans its results once, persists only the small per-(zone, plate)
-aggregate that both writes share, writes, and releases it.
+Rows are written by deterministic ids, so a job that is run again adds nothing.
 """
 
 from __future__ import annotations
@@ -106,45 +105,46 @@ def backfill(spark: SparkSession, pings: DataFrame, zones: DataFrame, range_star
              params: occ.OccupancyParams | None = None) -> DataFrame:
     """Recompute a range of windows and replace what both tables hold for it.
 
-    Every window of the range has summary rows (zeros included), so dynamic
-    partition overwrite replaces exactly the range's summary partitions.  The
-    detail table is replaced the same way; when a window of the range lost all
-    its detail rows, the table is rewritten from a staged copy so that window
-    ends up empty.  Partitions are swapped at job commit, so readers see the
-    old or the new range."""
+    Only rows of exactly these windows go: runs over other windows keep theirs,
+    even where they begin at the same time, and so do rows without a window.
+    New rows are staged first and whole partitions are swapped when a write commits;
+    between the two tables' writes a reader can see new summary and old detail rows."""
     run_time = occ.to_instant(as_of) if as_of is not None else datetime.now(timezone.utc)
     res = backfill_rows(pings, zones, range_start, range_end, minutes, params)
-    summary = res.summary.select(
-        summary_key("window_start", "window_end", "bh").alias("id"),
-        F.col("id_bh").cast("string").alias("id_bh"), as_timestamp(run_time).alias("compute_time"),
-        "aggregated_quantity", "window_start", "window_end")
     number_id = summary_key("window_start", "window_end", "bh")
+    summary = res.summary.select(
+        number_id.alias("id"), F.col("id_bh").cast("string").alias("id_bh"),
+        as_timestamp(run_time).alias("compute_time"), "aggregated_quantity", "window_start", "window_end")
     detail = res.detail.select(
         detail_key(number_id, "carno", "pos_time", "pos_lat", "pos_lon").alias("id"),
         number_id.alias("number_id"), "pos_lat", "pos_lon", "pos_time", "carno", "window_start")
-    sinks.replace_partitions(summary, summary_path, "window_start")
-    _replace_detail_range(spark, detail, detail_path, range_start, range_end)
+    rs, re_ = as_timestamp(occ.to_instant(range_start)), as_timestamp(occ.to_instant(range_end))
+    in_range = F.coalesce((F.col("window_start") >= rs) & (F.col("window_start") < re_), F.lit(False))
+
+    stored = sinks._read_or_empty(spark, summary_path, SUMMARY_TABLE_SCHEMA).where(in_range)
+    same_length = F.col("window_end").eqNullSafe(F.col("window_start") + F.make_dt_interval(mins=F.lit(int(minutes))))
+    replaced = sinks.stage_table(spark, stored.where(same_length).select("id").union(summary.select("id")).distinct(),
+                                 "backfill-ids")
+    new_summary = sinks.stage_table(spark, stored.where(~same_length).unionByName(summary), "backfill-summary")
+    sinks.replace_partitions(new_summary.select(*sinks.SUMMARY_COLUMNS), summary_path, "window_start")
+    _replace_detail(spark, detail, detail_path, replaced, in_range)
     return res.summary
 
 
-def _replace_detail_range(spark: SparkSession, detail: DataFrame, path: str, range_start, range_end):
-    """Replace the detail rows of a range, including windows that now have none:
-    rows of the table outside the range are kept, the rest is rewritten."""
-    rs, re_ = as_timestamp(occ.to_instant(range_start)), as_timestamp(occ.to_instant(range_end))
-    if sinks._exists(spark, path):
-        stored = spark.read.schema(DETAIL_TABLE_SCHEMA).parquet(path)
-        in_range = (F.col("window_start") >= rs) & (F.col("window_start") < re_)
-        stale_windows = stored.where(in_range).select("window_start").distinct()
-        fresh_windows = detail.select("window_start").distinct()
-        emptied = stale_windows.join(fresh_windows, "window_start", "left_anti")
-        if emptied.limit(1).count():
-            # Windows that lost all detail rows: rewrite them as empty by
-            # overwriting with the kept complement of the whole table.
-            keep = stored.where(~in_range).unionByName(detail.select(*stored.columns))
-            staged = sinks.stage_table(spark, keep, "detail-rewrite")
-            staged.write.mode("overwrite").partitionBy("window_start").parquet(path)
-            return
-    sinks.replace_partitions(detail.select(*[f.name for f in DETAIL_TABLE_SCHEMA.fields]), path, "window_start")
+def _replace_detail(spark: SparkSession, detail: DataFrame, path: str, replaced: DataFrame, in_range) -> None:
+    """Replace the detail rows linked to the summary ids in ``replaced``."""
+    columns = [f.name for f in DETAIL_TABLE_SCHEMA.fields]
+    stored = sinks._read_or_empty(spark, path, DETAIL_TABLE_SCHEMA)
+    others = stored.join(replaced.select(F.col("id").alias("number_id")), "number_id", "left_anti").select(*columns)
+    rows = sinks.stage_table(spark, others.where(in_range).unionByName(detail.select(*columns)), "backfill-detail")
+    emptied = stored.where(in_range).select("window_start").distinct().join(
+        rows.select("window_start").distinct(), "window_start", "left_anti")
+    if emptied.limit(1).count():
+        # a partition that loses all its rows only goes when the table is written anew
+        whole = sinks.stage_table(spark, others.where(~in_range).unionByName(rows), "detail-rewrite")
+        whole.write.mode("overwrite").partitionBy("window_start").parquet(path)
+    else:
+        sinks.replace_partitions(rows, path, "window_start")
 
 
 def upsert_summary(spark: SparkSession, summary: DataFrame, path: str) -> None:
@@ -165,9 +165,8 @@ def upsert_summary(spark: SparkSession, summary: DataFrame, path: str) -> None:
 def ingest_pings(spark: SparkSession, main_feed: DataFrame, second_feed: DataFrame,
                  clean_path: str, quarantine_path: str) -> None:
     """Load both feeds into a clean table partitioned by event date and a
-    quarantine table.  Validation runs once; the rows are staged, then each
-    output replaces exactly the partitions it covers, so a rerun over the same
-    input leaves both tables unchanged."""
-    validated = sinks.stage_table(spark, quality.validate_feeds(main_feed, second_feed), "validated")
-    sinks.replace_partitions(quality.clean_pings(validated), clean_path, "event_date")
-    sinks.replace_partitions(quality.quarantine(validated), quarantine_path, "feed")
+    quarantine table partitioned by feed.  Rows already there, by feed and id,
+    are skipped, so late rows join earlier loads and a rerun adds nothing."""
+    validated = quality.validate_feeds(main_feed, second_feed)
+    sinks.append_missing(spark, quality.clean_pings(validated), clean_path, ["feed", "id"], "event_date")
+    sinks.append_missing(spark, quality.quarantine(validated), quarantine_path, ["feed", "id"], "feed")

@@ -313,8 +313,8 @@ SELECT CAST(pos_time AS DATE) AS day, count(DISTINCT carno) AS approx_vehicles
 FROM pings WHERE pos_time IS NOT NULL GROUP BY 1"""
 
 FARE_BY_COMPANY_DAY = f"""WITH {PINGS_CTE},
-f AS (SELECT DISTINCT company, carno, pos_time, pay_amount FROM pings
-      WHERE pos_time IS NOT NULL AND {_num('pay_amount')} > 0)
+f AS (SELECT min(company) AS company, carno, pos_time, pay_amount FROM pings
+      WHERE pos_time IS NOT NULL AND {_num('pay_amount')} > 0 GROUP BY carno, pos_time, pay_amount)
 SELECT company, CAST(pos_time AS DATE) AS day, count(*) AS fares, sum({_num('pay_amount')}) AS total,
        avg({_num('pay_amount')}) AS mean_fare
 FROM f GROUP BY 1, 2"""

@@ -81,15 +81,21 @@ def append_rows(spark: SparkSession, rows: DataFrame, path: str, schema,
     writer.parquet(path)
 
 
-def replace_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
+def replace_partitions(rows: DataFrame, path: str, partition_by: str | list[str]) -> None:
     """Replace exactly the partitions the rows cover, leaving others unchanged."""
-    spark = rows.sparkSession
-    old = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        rows.write.mode("overwrite").partitionBy(partition_by).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", old)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by)).parquet(path))
+
+
+def append_missing(spark: SparkSession, rows: DataFrame, path: str, keys: list[str], partition_by: str) -> None:
+    """Append the rows whose keys the table does not hold yet, looking only at
+    the partitions that the rows belong to."""
+    if _exists(spark, path):
+        touched = rows.select(partition_by).distinct()
+        stored = (spark.read.schema(rows.schema).parquet(path).join(touched, partition_by, "left_semi")
+                  .select(*keys).distinct())
+        rows = rows.join(stored, keys, "left_anti").select(*rows.columns)
+    rows.write.mode("append").partitionBy(partition_by).parquet(path)
 
 
 def stage_table(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:

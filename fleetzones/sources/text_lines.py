@@ -15,7 +15,7 @@ from fleetzones.functions.text import DECIMAL_OR_SCIENTIFIC, PLAIN_DECIMAL, stri
 # Field names of the comma-separated regression text, in file order.
 LR_FIELDS = ["Population", "Income", "Illiteracy", "LifeExp", "Murder", "HSGrad", "Frost", "Area"]
 
-_CTL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_CTL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -32,7 +32,7 @@ def parse_lr_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     ok = (F.size("_f") == len(LR_FIELDS)) & F.forall("_f", lambda x: x.rlike(PLAIN_DECIMAL))
     t = lines.withColumn("_f", fields).withColumn("_ok", F.coalesce(ok, F.lit(False)))
     keep = [c for c in ("line_id", "file") if c in lines.columns]
-    good = t.where("_ok").select(*keep, *[F.col("_f")[i].cast("double").alias(n)
+    good = t.where("_ok").select(*keep, *[F.col("_f")[i].try_cast("double").alias(n)
                                           for i, n in enumerate(LR_FIELDS)])
     bad = t.where(~F.col("_ok")).select(*keep, "line")
     return good, bad
@@ -56,8 +56,8 @@ def parse_libsvm_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
           & pair_ok & F.forall("_idx", lambda i: i >= 1) & rising)
     t = t.withColumn("_ok", F.coalesce(ok, F.lit(False)))
     good = t.where("_ok").select(
-        "line_id", F.element_at("_t", 1).cast("double").alias("label"), "_idx",
-        F.transform("_pairs", lambda x: F.substring_index(x, ":", -1).cast("double")).alias("_val"))
+        "line_id", F.element_at("_t", 1).try_cast("double").alias("label"), "_idx",
+        F.transform("_pairs", lambda x: F.substring_index(x, ":", -1).try_cast("double")).alias("_val"))
     width = good.agg(F.coalesce(F.max(F.array_max("_idx")), F.lit(0)).alias("_d"))
     dense = good.crossJoin(F.broadcast(width)).select(
         "line_id", "label",

@@ -64,21 +64,18 @@ class IngestStream:
     def read_clean(self) -> DataFrame:
         if not _exists(self.spark, self.clean_path):
             return self.spark.createDataFrame([], quality_clean_schema())
-        return self.spark.read.parquet(self.clean_path).select(*quality.CLEAN_COLUMNS)
+        return self.spark.read.schema(quality_clean_schema()).parquet(self.clean_path).select(*quality.CLEAN_COLUMNS)
 
     def read_quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(self.quarantine_path).select(
+        return self.spark.read.schema(
+            "feed string, id string, reason string, pos_time timestamp, raw_lat string, raw_lon string"
+        ).parquet(self.quarantine_path).select(
             "feed", "id", "reason", "pos_time", "raw_lat", "raw_lon")
 
 
 def _replace(rows: DataFrame, path: str, partition_by: list[str]) -> None:
-    spark = rows.sparkSession
-    old = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", old)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(path))
 
 
 def quality_clean_schema() -> str:

@@ -50,6 +50,10 @@ def stream_feeds(spark: SparkSession, main_path: str, second_path: str,
     return feed_pings(read(main_path), MAIN_FEED).unionByName(feed_pings(read(second_path), SECOND_FEED))
 
 
+PARTIALS_SCHEMA = ("window_start timestamp, bh string, kind string, carno string, pos_time timestamp, n long, "
+                   "positions array<struct<pos_lat: double, pos_lon: double>>, batch int")
+
+
 @dataclass
 class StreamLayout:
     """Folders of one continuous occupancy job, all below ``root``."""
@@ -126,12 +130,12 @@ class OccupancyStream:
     def _stored_partials(self) -> DataFrame | None:
         if not _exists(self.spark, self.layout.partials):
             return None
-        return self.spark.read.parquet(self.layout.partials)
+        return self.spark.read.schema(PARTIALS_SCHEMA).parquet(self.layout.partials)
 
     def _emitted(self) -> DataFrame | None:
         if not _exists(self.spark, self.layout.ledger):
             return None
-        return self.spark.read.parquet(self.layout.ledger)
+        return self.spark.read.schema("window_start timestamp").parquet(self.layout.ledger)
 
     def emit_closed(self, through: datetime | None = None) -> None:
         """Emit every window closed by the watermark (or ending by ``through``)
@@ -148,7 +152,8 @@ class OccupancyStream:
                 return
             limit = as_timestamp(latest) - F.make_dt_interval(mins=F.lit(self.lateness))
         end = F.col("window_start") + F.make_dt_interval(mins=F.lit(self.minutes))
-        closed = windows.where(end <= limit)
+        # a window that begins before the span has only part of its pings here
+        closed = windows.where((end <= limit) & (F.col("window_start") >= as_timestamp(self.span_start)))
         done = self._emitted()
         if done is not None:
             closed = closed.join(done.select("window_start"), "window_start", "left_anti")

@@ -26,7 +26,7 @@ def _table(spark, path, schema=None):
     r = spark.read
     if schema is not None:
         r = r.schema(schema)
-    return sorted(tuple(x) for x in r.parquet(path).collect())
+    return sorted((tuple(x) for x in r.parquet(path).collect()), key=str)
 
 
 def test_rerun_appends_nothing(spark, inputs):
@@ -112,3 +112,32 @@ def test_append_view_keeps_stored_rows(spark, inputs):
     assert after.where(F.col("id") == "old").count() == 1
     ids = [r["id"] for r in after.collect()]
     assert len(ids) == len(set(ids))
+
+
+def test_second_load_keeps_the_first(spark, inputs):
+    _, _, (main, second) = inputs
+    root = tempfile.mkdtemp(prefix="fz-test-")
+    whole, parts = (os.path.join(root, x) for x in ("whole", "parts"))
+    jobs.ingest_pings(spark, main, second, f"{whole}/clean", f"{whole}/quarantine")
+    late = F.xxhash64("id") % 10 == 0
+    for some in (~late, late):
+        jobs.ingest_pings(spark, main.where(some), second.where(some), f"{parts}/clean", f"{parts}/quarantine")
+    for table in ("clean", "quarantine"):
+        assert _table(spark, f"{parts}/{table}") == _table(spark, f"{whole}/{table}")
+
+
+def test_backfill_keeps_other_windows_and_rows_without_one(spark, inputs):
+    pings, zones, _ = inputs
+    root = tempfile.mkdtemp(prefix="fz-test-")
+    s, d = os.path.join(root, "summary"), os.path.join(root, "detail")
+    begin = datetime(2026, 3, 2, 6, 0)
+    jobs.run_occupancy(spark, pings, zones, begin, datetime(2026, 3, 2, 6, 10), END, s, d)
+    old = [("old", "7", 30.2, 120.1, begin, "made up", None)]
+    spark.createDataFrame(old, jobs.DETAIL_TABLE_SCHEMA).write.mode("append").partitionBy("window_start").parquet(d)
+    summary, detail = _table(spark, s, SUMMARY_TABLE_SCHEMA), _table(spark, d, jobs.DETAIL_TABLE_SCHEMA)
+    end = datetime(2026, 3, 2, 8, 0)
+    jobs.backfill(spark, pings, zones, begin, end, s, d, as_of=END)
+    # again without any pings: the range's detail goes, the rest stays
+    jobs.backfill(spark, pings.limit(0), zones, begin, end, s, d, as_of=END)
+    assert set(summary) <= set(_table(spark, s, SUMMARY_TABLE_SCHEMA))
+    assert _table(spark, d, jobs.DETAIL_TABLE_SCHEMA) == detail
