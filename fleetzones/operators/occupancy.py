@@ -216,6 +216,22 @@ def _windows(pings: DataFrame, minutes: int) -> DataFrame:
             .select(window_floor("pos_time", minutes).alias("window_start")).distinct())
 
 
+def dwell_minutes(pings: DataFrame, zones: DataFrame, minutes: int = defaults.WINDOW_MINUTES,
+                  stay_minutes: float = 10, params: OccupancyParams | None = None) -> DataFrame:
+    """How long each counted vehicle was seen in an area, per window: the time
+    from its first to its last ping inside, and whether that is a stay."""
+    p = params or OccupancyParams()
+    timed = pings.where(F.col("pos_time").isNotNull() & F.col("carno").isNotNull()).select(
+        window_floor("pos_time", minutes).alias("window_start"), "carno", "pos_time", "pos_lat", "pos_lon")
+    seen = (match_zones(timed, zones, p, kinds=("area",)).groupBy("window_start", "bh", "carno")
+            .agg(F.count(F.lit(1)).alias("pings"), F.min("pos_time").alias("first_seen"),
+                 F.max("pos_time").alias("last_seen"))
+            .where(F.col("pings") > p.threshold))
+    dwell = (F.unix_micros("last_seen") - F.unix_micros("first_seen")) / 60e6
+    return seen.select("window_start", "bh", "carno", "first_seen", "last_seen",
+                       dwell.alias("dwell_minutes"), (dwell >= stay_minutes).alias("stayed"))
+
+
 def occupancy_by_window(pings: DataFrame, zones: DataFrame,
                         minutes: int = defaults.WINDOW_MINUTES,
                         params: OccupancyParams | None = None) -> Occupancy:

@@ -108,9 +108,14 @@ def elastic_net_model(train: DataFrame, reg: float = defaults.ELASTIC_NET_REG,
     return lr.fit(data)
 
 
-def model_parameters(model) -> dict:
-    """The training parameters the model was fitted with, by name."""
-    return {p.name: v for p, v in model.extractParamMap().items()}
+def model_report(spark: SparkSession, model, label: str = LABEL, names=PREDICTORS) -> DataFrame:
+    """One row with the parameters the model was trained with and its weights."""
+    row = (float(model.getRegParam()), float(model.getElasticNetParam()), int(model.getMaxIter()),
+           bool(model.getFitIntercept()), bool(model.getStandardization()), label, list(names),
+           [float(w) for w in model.coefficients.toArray()], float(model.intercept))
+    return spark.createDataFrame([row], (
+        "reg_param double, elastic_net_param double, max_iter int, fit_intercept boolean, standardization boolean, "
+        "label string, features array<string>, coefficients array<double>, intercept double"))
 
 
 def coefficient_rows(spark: SparkSession, model, names=PREDICTORS) -> DataFrame:
@@ -134,10 +139,10 @@ def error_metrics(scored: DataFrame, pred: str = "prediction", label: str = "lab
                    F.avg((F.col(pred) - F.col(label)) ** 2).alias("mse"),
                    F.avg(F.abs(F.col(pred) - F.col(label))).alias("mae"),
                    F.var_pop(label).alias("_vy"), F.avg(label).alias("_my"),
-                   F.avg(F.col(pred)).alias("_mp"), F.avg(F.col(pred) ** 2).alias("_mp2"))
-    ev = F.col("_mp2") - 2 * F.col("_my") * F.col("_mp") + F.col("_my") ** 2
+                   F.avg(pred).alias("_mp"), F.var_pop(pred).alias("_vp"))
+    ev = F.col("_vp") + (F.col("_mp") - F.col("_my")) ** 2
     return m.select("n", "mse", F.sqrt("mse").alias("rmse"),
-                    (1 - F.col("mse") / F.col("_vy")).alias("r2"), "mae", ev.alias("explained_variance"))
+                    (1 - F.try_divide("mse", "_vy")).alias("r2"), "mae", ev.alias("explained_variance"))
 
 
 def training_summary_row(spark: SparkSession, model, train: DataFrame) -> DataFrame:

@@ -36,6 +36,12 @@ def elastic_net_coefficients(spark: SparkSession, d: str) -> DataFrame:
     return rg.coefficient_rows(spark, rg.elastic_net_model(train))
 
 
+def elastic_net_report(spark: SparkSession, d: str) -> DataFrame:
+    """Training parameters, weights and intercept of the elastic-net model."""
+    train, _ = _split(spark, d)
+    return rg.model_report(spark, rg.elastic_net_model(train))
+
+
 def elastic_net_training_summary(spark: SparkSession, d: str) -> DataFrame:
     train, _ = _split(spark, d)
     return rg.training_summary_row(spark, rg.elastic_net_model(train), train)

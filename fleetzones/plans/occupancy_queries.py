@@ -142,6 +142,12 @@ def occupancy_by_window(spark: SparkSession, data_dir: str,
     return occ.occupancy_by_window(_pings(spark, data_dir), read_zones(spark, data_dir), minutes).summary
 
 
+def zone_dwell_minutes(spark: SparkSession, data_dir: str,
+                       minutes: int = defaults.WINDOW_MINUTES) -> DataFrame:
+    """Minutes each counted vehicle stayed in an area, per window."""
+    return occ.dwell_minutes(_pings(spark, data_dir), read_zones(spark, data_dir), minutes)
+
+
 def occupancy_detail_by_window(spark: SparkSession, data_dir: str,
                                minutes: int = defaults.WINDOW_MINUTES) -> DataFrame:
     return occ.occupancy_by_window(_pings(spark, data_dir), read_zones(spark, data_dir), minutes).detail
