@@ -26,9 +26,8 @@ from pyspark.sql import functions as F
 from fleetzones.llm.shingles import mix, runs, word_hashes
 from fleetzones.llm.store import settled, written
 
-#: Strings that a bucket may hold, about 3 MB; the windows of fuller ones are
-#: counted one by one.
-CROWDED = 10_000
+#: Occurrences from which on a minimiser's windows are counted one by one.
+CROWDED = 400
 
 
 def _super_kmers(hashes: np.ndarray, window: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
