@@ -8,8 +8,10 @@ windows have equal minimisers, so no repeat is split between buckets.
 
 Two steps keep the shuffle small and even.  Minimisers are counted first, and
 only strings whose minimiser occurs again are sent.  Where one occurs very often
-(a passage shared by a large part of the corpus), equal strings are merged before
-the shuffle and their windows counted one by one, so no bucket grows with it.
+(a passage shared by a large part of the corpus), its strings stay where they are.
+Each batch of them sends the hashes of its distinct windows, in blocks by hash
+range, and learns which of them other batches hold too, so no bucket grows with
+the passage.
 """
 
 from __future__ import annotations
@@ -18,16 +20,19 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetzones.llm.groups import sorted_groups
 from fleetzones.llm.shingles import mix, runs, word_hashes
 from fleetzones.llm.store import settled, written
 
-#: Occurrences from which on a minimiser's windows are counted one by one.
+#: Occurrences from which on a minimiser's strings are compared by window hashes.
 CROWDED = 400
+#: Windows of crowded minimisers whose hashes one task compares.
+BLOCK = 1 << 17
 
 
 def _super_kmers(hashes: np.ndarray, window: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -80,42 +85,59 @@ def _strings(window: int, seed: int):
                 at = np.flatnonzero(np.isin(keys, np.array(wanted, np.int64)))
                 crowd = np.isin(keys[at], np.array(crowded, np.int64))
                 for key, begin, n, many in zip(keys[at].tolist(), first[at].tolist(), count[at].tolist(), crowd.tolist()):
-                    string = b" ".join(words[begin:begin + n + window - 1])
-                    out.append((row, begin, None if many else key, xxhash.xxh3_128_digest(string) if many else None, string))
-            types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary()]
+                    out.append((row, begin, n, None if many else key, b" ".join(words[begin:begin + n + window - 1])))
+            types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 5, types)],
-                                             names=["row", "start", "minimiser", "name", "string"])
+                                             names=["row", "start", "windows", "minimiser", "string"])
     return run
 
 
-def _windows(strings: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """String and position of every window, and its two hashes."""
+def _windows(strings: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The two hashes of every window of every string."""
     hashes = word_hashes(b" ".join(strings))
     words = np.fromiter((s.count(b" ") + 1 for s in strings), np.int64, len(strings))
     count, first = words - window + 1, np.cumsum(words) - words
-    owner = np.repeat(np.arange(len(strings)), count)
-    place = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
-    high, low = (h[first[owner] + place] for h in _wide_runs(hashes, window))
-    return owner, place, high, low
+    at = np.arange(count.sum()) + np.repeat(first - (np.cumsum(count) - count), count)
+    high, low = _wide_runs(hashes, window)
+    return high[at], low[at]
+
+
+def _sorted_pairs(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts hash pairs, and which of them equal the one before."""
+    order = np.lexsort((low, high))
+    high, low = high[order], low[order]
+    same = np.zeros(len(order), bool)
+    same[1:] = (high[1:] == high[:-1]) & (low[1:] == low[:-1])
+    return order, same
+
+
+def _occur_again(high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """Which hash pairs occur more than once."""
+    order, same = _sorted_pairs(high, low)
+    again = np.zeros(len(order), bool)
+    again[order] = same | np.append(same[1:], False)
+    return again
+
+
+def _spans(again: np.ndarray, row: np.ndarray, start: np.ndarray, count: np.ndarray, window: int) -> pa.RecordBatch:
+    """The words covered by each run of marked windows, given the row, first
+    window and number of windows of each string."""
+    owner = np.repeat(np.arange(len(count)), count)
+    at = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count) + start[owner]
+    hit = np.flatnonzero(again)
+    opens = np.ones(len(hit), bool)
+    opens[1:] = (hit[1:] != hit[:-1] + 1) | (owner[hit[1:]] != owner[hit[:-1]])
+    begins, ends = hit[opens], hit[np.append(opens[1:], True)] if len(hit) else hit
+    return pa.RecordBatch.from_arrays(
+        [pa.array(row[owner[begins]]), pa.array(at[begins]), pa.array(at[ends] + window)], names=["row", "begin", "end"])
 
 
 def _repeats_in_buckets(window: int):
     """Sort the windows of whole buckets; return the runs of those that occur
     more than once, as word spans."""
     def repeats(table: pa.Table) -> pa.RecordBatch:
-        owner, place, high, low = _windows(table["string"].to_pylist(), window)
-        order = np.lexsort((low, high))
-        same = (high[order][1:] == high[order][:-1]) & (low[order][1:] == low[order][:-1])
-        again = np.zeros(len(order), bool)
-        again[order[1:][same]] = again[order[:-1][same]] = True
-        hit = np.flatnonzero(again)
-        opens = np.ones(len(hit), bool)
-        opens[1:] = (hit[1:] != hit[:-1] + 1) | (owner[hit[1:]] != owner[hit[:-1]])
-        begins, ends = hit[opens], hit[np.append(opens[1:], True)] if len(hit) else hit
-        start = table["start"].to_numpy()[owner[begins]]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(table["row"].to_numpy()[owner[begins]]), pa.array(start + place[begins]),
-             pa.array(start + place[ends] + window)], names=["row", "begin", "end"])
+        again = _occur_again(*_windows(table["string"].to_pylist(), window))
+        return _spans(again, *(table[c].to_numpy() for c in ("row", "start", "windows")), window)
 
     def run(batches):
         held = None
@@ -132,15 +154,47 @@ def _repeats_in_buckets(window: int):
     return run
 
 
-def _named_windows(window: int):
-    """One row for each window of the strings given with their names."""
+def _hash_blocks(window: int, blocks: int):
+    """For each batch of strings, a row that says where its windows lie
+    (``block`` null) and one for each block of its distinct windows' hashes."""
+    names = ["batch", "block", "high", "low", "row", "start", "windows", "which", "twice"]
+    types = [pa.int64(), pa.int32(), *[pa.binary()] * 7]
+
+    def run(batches):
+        for number, batch in enumerate(b for b in batches if b.num_rows):
+            name = (TaskContext.get().partitionId() << 32) + number
+            high, low = _windows(batch.column(3).to_pylist(), window)
+            order, same = _sorted_pairs(high, low)
+            which = np.empty(len(order), np.int64)
+            which[order] = np.cumsum(~same) - 1
+            high, low = high[order][~same], low[order][~same]
+            twice = np.bincount(which) > 1
+            out = [(name, None, None, None, *(c.to_numpy().tobytes() for c in batch.columns[:3]), which.tobytes(), twice.tobytes())]
+            block = ((high >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int64)
+            cuts = np.searchsorted(block, np.arange(blocks + 1))
+            out += [(name, i, high[a:b].tobytes(), low[a:b].tobytes(), *[None] * 5)
+                    for i, (a, b) in enumerate(zip(cuts.tolist(), cuts[1:].tolist())) if a < b]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names=names)
+    return run
+
+
+def _found_elsewhere(batches):
+    """Which hashes of a block several batches hold, for each of these batches."""
+    for table in sorted_groups(batches, "block"):
+        parts = [np.frombuffer(part, np.uint64) for part in table["high"].to_pylist()]
+        again = _occur_again(np.concatenate(parts), np.frombuffer(b"".join(table["low"].to_pylist()), np.uint64))
+        masks = [m.tobytes() for m in np.split(again, np.cumsum([len(p) for p in parts])[:-1])]
+        yield pa.RecordBatch.from_arrays([table["batch"].combine_chunks(), table["block"].combine_chunks(), pa.array(masks, pa.binary())],
+                                         names=["batch", "block", "again"])
+
+
+def _repeats_in_batches(window: int):
+    """Word spans of the windows that occur again in their own batch or another."""
     def run(batches):
         for batch in batches:
-            owner, place, high, low = _windows(batch.column(2).to_pylist(), window)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(owner)), batch.column(1).take(pa.array(owner)), pa.array(place),
-                 pa.array(high.view(np.int64)), pa.array(low.view(np.int64))],
-                names=["name", "times", "place", "high", "low"])
+            for *places, which, twice, masks in zip(*(c.to_pylist() for c in batch.columns)):
+                again = np.frombuffer(twice, bool) | np.frombuffer(b"".join(m["again"] for m in masks), bool)
+                yield _spans(again[np.frombuffer(which, np.int64)], *(np.frombuffer(p, np.int64) for p in places), window)
     return run
 
 
@@ -169,7 +223,7 @@ def _cut(batches):
 
 
 def repeated_spans(texts: DataFrame, window: int = 35, seed: int = 8, crowded: int = CROWDED) -> DataFrame:
-    """``row`` and the arrays ``begin`` and ``end``: word spans of ``texts``
+    """``row``, ``begin`` and ``end``: word spans of ``texts``
     (``row`` long, ``text`` binary) covered by windows that also start elsewhere."""
     found = texts.where("row is not null").mapInArrow(_minimisers(window, seed), "row long, minimiser long, times long")
     again = (found.groupBy("minimiser").agg(F.sum("times").alias("times")).where("times > 1")
@@ -178,22 +232,24 @@ def repeated_spans(texts: DataFrame, window: int = 35, seed: int = 8, crowded: i
               .agg(F.collect_set("minimiser").alias("wanted"),
                    F.collect_set(F.when(F.col("crowded"), F.col("minimiser"))).alias("crowded")))
     sent = written(texts.join(wanted, "row").select("row", "text", "wanted", "crowded").mapInArrow(
-        _strings(window, seed), "row long, start long, minimiser long, name binary, string binary"))
-
-    calm = sent.where("name is null").select("row", "start", "minimiser", "string")
-    spans = (calm.repartition("minimiser").sortWithinPartitions("minimiser")
-             .mapInArrow(_repeats_in_buckets(window), "row long, begin long, end long")
-             .select("row", F.array("begin").alias("begin"), F.array("end").alias("end")))
-
-    crowd = sent.where("name is not null")
-    single = (crowd.groupBy("name").agg(F.count("*").alias("times"), F.first("string").alias("string"))
-              .select("name", "times", "string")
-              .mapInArrow(_named_windows(window), "name binary, times long, place long, high long, low long"))
-    common = single.groupBy("high", "low").agg(F.sum("times").alias("times")).where("times > 1").drop("times")
-    places = single.join(common, ["high", "low"]).groupBy("name").agg(F.collect_list("place").alias("places"))
-    begin = F.transform("places", lambda place: place + F.col("start"))
-    return spans.union(crowd.select("row", "start", "name").join(places, "name")
-                       .select("row", begin.alias("begin"), F.transform(begin, lambda at: at + window).alias("end")))
+        _strings(window, seed), "row long, start long, windows long, minimiser long, string binary"))
+
+    span = "row long, begin long, end long"
+    calm = sent.where("minimiser is not null").select("row", "start", "windows", "minimiser", "string")
+    spans = calm.repartition("minimiser").sortWithinPartitions("minimiser").mapInArrow(_repeats_in_buckets(window), span)
+
+    crowd = sent.where("minimiser is null")
+    blocks = 1 + (crowd.agg(F.sum("windows")).first()[0] or 0) // BLOCK
+    hashed = written(crowd.select("row", "start", "windows", "string").mapInArrow(
+        _hash_blocks(window, blocks), "batch long, block int, high binary, low binary, row binary, start binary, "
+                                      "windows binary, which binary, twice binary"))
+    masks = (hashed.where("block is not null").select("batch", "block", "high", "low")
+             .repartition("block").sortWithinPartitions("block")
+             .mapInArrow(_found_elsewhere, "batch long, block int, again binary")
+             .groupBy("batch").agg(F.array_sort(F.collect_list(F.struct("block", "again"))).alias("masks")))
+    crowded_spans = (hashed.where("block is null").join(masks, "batch")
+                     .select("row", "start", "windows", "which", "twice", "masks").mapInArrow(_repeats_in_batches(window), span))
+    return spans.union(crowded_spans)
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 35) -> DataFrame:
@@ -210,8 +266,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     texts = docs.select(F.col(id_col).cast("long").alias("row"), F.col(text_col).cast("binary").alias("text"))
     single = settled(repeated_spans(texts, window))
-    spans = single.groupBy("row").agg(F.flatten(F.collect_list("begin")).alias("begin"),
-                                       F.flatten(F.collect_list("end")).alias("end"))
+    spans = single.groupBy("row").agg(F.collect_list("begin").alias("begin"), F.collect_list("end").alias("end"))
     rest = [c for c in docs.columns if c not in (text_col, "n_words", "n_removed")]
     packed = docs.select(F.col(id_col).cast("long").alias("row"), F.col(text_col).cast("binary").alias("text"),
                          F.struct(*(F.col(c) for c in rest)).alias("rest"))

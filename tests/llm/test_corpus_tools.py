@@ -14,6 +14,7 @@ from fleetzones.llm.near_vectors import near_vectors
 from fleetzones.llm.packing import pack_documents, sum_of_squares
 from fleetzones.llm.pareto_mix import mix_sources
 from fleetzones.llm.quality import score_quality
+from fleetzones.llm import repeated_passages
 from fleetzones.llm.repeated_passages import remove_repeats, repeated_spans
 from fleetzones.llm.token_counts import at_limits, count_tokens
 from fleetzones.llm.tokens import WordEncoder, read_definition
@@ -85,14 +86,22 @@ def test_repeated_passages_match_brute_force(spark, docs, texts):
         assert r.n_removed or r.text == texts[r.doc_id]
 
 
-def test_crowded_buckets_give_the_same_spans(spark, docs):
+def test_crowded_buckets_give_the_same_spans(spark, docs, monkeypatch):
     rows = docs.selectExpr("doc_id as row", "cast(text as binary) as text")
 
     def covered(crowded):
         return {(r.row, k) for r in repeated_spans(rows, 35, crowded=crowded).collect()
-                for a, b in zip(r.begin, r.end) for k in range(a, b)}
-
-    assert covered(1) == covered(10_000)
+                for k in range(r.begin, r.end)}
+
+    plain = covered(10_000)
+    assert plain and covered(1) == plain
+    # many small batches and blocks
+    monkeypatch.setattr(repeated_passages, "BLOCK", 300)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        assert covered(1) == plain
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
 def test_mix_reaches_targets(spark, docs):
