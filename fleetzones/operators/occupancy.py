@@ -196,13 +196,14 @@ def run_counts(pings: DataFrame, zones: DataFrame, start, end,
     """Pings read by the window, and hits per zone (0 for empty zones)."""
     p = params or OccupancyParams()
     w = pings_in_window(pings, start, end)
-    m = match_zones(w, zones, p)
-    area = vehicle_stats(m.where(F.col("kind") == "area"))
-    area_hits = (counted_vehicles(area, p.threshold).groupBy("bh")
-                 .agg(F.sum("pings").alias("hits")))
-    road_hits = road_matches(m.where(F.col("kind") == "road")).groupBy("bh").agg(
-        F.count(F.lit(1)).alias("hits"))
-    hits = area_hits.unionByName(road_hits)
+    road = F.col("kind") == "road"
+    # road pings merge by content, area pings only by plate
+    merged = (match_zones(w, zones, p)
+              .groupBy("bh", "kind", "carno", F.when(road, F.struct(*PING_COLUMNS)).alias("_ping"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    plates = merged.groupBy("bh", "kind", "carno").agg(F.sum("n").alias("pings"), F.count(F.lit(1)).alias("_merged"))
+    hits = counted_vehicles(plates, p.threshold).groupBy("bh").agg(
+        F.sum(F.when(road, F.col("_merged")).otherwise(F.col("pings"))).alias("hits"))
     total = w.agg(F.count(F.lit(1)).alias("pings_read"))
     catalog = zone_profile(zones, p.area_label).select("bh")
     return (catalog.join(hits, "bh", "left").crossJoin(F.broadcast(total))

@@ -175,36 +175,20 @@ def feature_moments(rows: DataFrame, d: int) -> tuple[int, np.ndarray, np.ndarra
 
 
 def gradient_descent(rows: DataFrame, d: int, iterations: int = defaults.GD_ITERATIONS,
-                     tol: float = defaults.GD_TOLERANCE, moment_limit: int = 256):
+                     tol: float = defaults.GD_TOLERANCE):
     """Full-batch gradient descent for least squares without intercept, step
     1/sqrt(i), stopping from step 2 once the update is below tol * max(|w|, 1).
 
-    The full-batch gradient is (X'X w - X'y) / n, so for up to ``moment_limit``
-    features one aggregate of the moments replaces a pass per step; wider data
-    takes one distributed gradient aggregate per step.
+    The full-batch gradient is (X'X w - X'y) / n, so one aggregate of the
+    moments (d x d numbers) replaces a pass over the rows for every step.
     Returns (weights, steps taken)."""
     w = np.zeros(d)
-    if d == 0:
+    n, xtx, xty = feature_moments(rows, d) if d else (0, None, None)
+    if n == 0:
         return w, 0
-    if d <= moment_limit:
-        n, xtx, xty = feature_moments(rows, d)
-        if n == 0:
-            return w, 0
-        def grad(w):
-            return (xtx @ w - xty) / n
-    else:
-        cached = rows.select("features", "label")
-
-        def grad(w):
-            wl = F.array(*[F.lit(float(v)) for v in w])
-            r = F.aggregate(F.zip_with("features", wl, lambda a, b: a * b), F.lit(0.0),
-                            lambda acc, v: acc + v) - F.col("label")
-            g = array_to_vector(F.concat(F.transform("features", lambda a: a * r), F.array(F.lit(1.0))))
-            s = cached.select(g.alias("g")).agg(Summarizer.sum(F.col("g")).alias("s")).first()["s"].toArray()
-            return s[:-1] / s[-1]
     steps = 0
     for i in range(1, iterations + 1):
-        new = w - grad(w) / math.sqrt(i)
+        new = w - (xtx @ w - xty) / n / math.sqrt(i)
         steps = i
         done = i >= 2 and np.linalg.norm(new - w) < tol * max(np.linalg.norm(new), 1.0)
         w = new

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKET_SECONDS = 3600
+DEFAULT_BUCKET_SECONDS = 60
 
 
 def _bucket(time_col: str, bucket_seconds: int):
@@ -47,8 +47,8 @@ def sessionize(df: DataFrame, keys: list[str], order_cols: list[str], gap_second
     than ``gap_seconds``."""
     time_col = order_cols[0]
     p = previous_in_order(df, keys, order_cols, [time_col], bucket_seconds)
-    gap = F.unix_seconds(F.col(time_col)) - F.unix_seconds(F.col(f"prev_{time_col}"))
-    starts = F.when(F.col(f"prev_{time_col}").isNull() | (gap > int(gap_seconds)), F.col(time_col))
+    gap = F.unix_micros(F.col(time_col)) - F.unix_micros(F.col(f"prev_{time_col}"))
+    starts = F.when(F.col(f"prev_{time_col}").isNull() | (gap > int(gap_seconds) * 1_000_000), F.col(time_col))
     p = p.withColumn("_start", starts).withColumn("_bucket", _bucket(time_col, bucket_seconds))
     upto = (Window.partitionBy(*keys, "_bucket").orderBy(*order_cols)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetzones.functions import parse_decimal, utc_date, utc_hour
+from fleetzones.functions import haversine_m, parse_decimal, utc_date, utc_hour
 from fleetzones.operators.boxjoin import join_points_to_boxes
+from fleetzones.operators.sequences import sessionize
 from fleetzones.operators.zones import zone_boxes
 
 
@@ -69,6 +70,29 @@ def pickup_dropoff_matrix(pings: DataFrame, zones: DataFrame) -> DataFrame:
     return dest.groupBy("from_bh", "to_bh").agg(F.count(F.lit(1)).alias("trips"))
 
 
+def trip_records(pings: DataFrame, gap_minutes: int = 10) -> DataFrame:
+    """Completed trips with their distance and fare; repeated rows count once.
+
+    A trip ends at the ping that names its drop-off.  It began with the first
+    ping of the unbroken run (no silence longer than the gap) in which the
+    plate reports the same pickup position.
+    """
+    pickup = ["pickup_lat", "pickup_lon"]
+    dropoff = ["dropoff_lat", "dropoff_lon"]
+    texts = ["getpos_lat", "getpos_lon", "stoppos_lat", "stoppos_lon"]
+    rows = (_timed_plates(pings)
+            .select("carno", "pos_time", *(parse_decimal(t).alias(c) for t, c in zip(texts, pickup + dropoff)),
+                    parse_decimal("pay_amount").alias("_fare"))
+            .dropna(subset=pickup))
+    times = rows.select("carno", *pickup, "pos_time").distinct()
+    began = sessionize(times, ["carno", *pickup], ["pos_time"], gap_minutes * 60)
+    ended = (rows.dropna(subset=dropoff).groupBy("carno", "pos_time", *pickup, *dropoff)
+             .agg(F.max(F.when(F.col("_fare") > 0, F.col("_fare"))).alias("fare")))
+    return (ended.join(began, ["carno", "pos_time", *pickup])
+            .select("carno", F.col("session_start").alias("pickup_time"), F.col("pos_time").alias("dropoff_time"),
+                    *pickup, *dropoff, haversine_m(*pickup, *dropoff).alias("distance_m"), "fare"))
+
+
 def fare_by_company_day(pings: DataFrame) -> DataFrame:
     """Fares per company and UTC day; equal (plate, time, fare text) rows count
     once, for the least company that any of them names."""

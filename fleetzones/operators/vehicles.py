@@ -3,10 +3,12 @@ reporting cadence, jumps and heavy plates."""
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetzones.functions import as_timestamp, haversine_m, is_finite, minus_minutes, utc_date, utc_hour
+from fleetzones.functions import as_timestamp, haversine_m, is_finite, minus_minutes, strip_ctl, utc_date, utc_hour
 from fleetzones.operators.sequences import previous_in_order, sessionize
 
 
@@ -32,6 +34,23 @@ def vehicle_daily_activity(pings: DataFrame) -> DataFrame:
                  F.min("pos_time").alias("first_seen"), F.max("pos_time").alias("last_seen")))
 
 
+def vehicle_registry(pings: DataFrame) -> DataFrame:
+    """One row per vehicle: plates that differ only in outer white space or in
+    the case of a-z are one.  The company is the one most of its rows name, the
+    least text among equals."""
+    plate = F.translate(strip_ctl("carno"), ascii_lowercase, ascii_uppercase)
+    span = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
+    spelled = (pings.where(plate != "").groupBy(plate.alias("plate"), "company", "carno")
+               .agg(F.count(F.lit(1)).alias("pings"), F.min("pos_time").alias("first_seen"),
+                    F.max("pos_time").alias("last_seen")))
+    named = spelled.groupBy("plate", "company").agg(
+        F.collect_set("carno").alias("spellings"), F.sum("pings").alias("pings"), *span)
+    most = F.min(F.when(F.col("company").isNotNull(), F.struct(-F.col("pings"), "company")))
+    return (named.groupBy("plate")
+            .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("spellings")))).alias("spellings"),
+                 F.sum("pings").alias("pings"), *span, most["company"].alias("company")))
+
+
 def vehicle_last_position(pings: DataFrame, as_of) -> DataFrame:
     """Latest usable ping per plate at or before as_of.  Ties: smallest
     latitude, then longitude, then feed name, then id.  One min() over a

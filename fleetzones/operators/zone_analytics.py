@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetzones import defaults
-from fleetzones.functions import hour_of_day, as_timestamp, window_floor
+from fleetzones.functions import as_timestamp, haversine_m, hour_of_day, window_floor
 from fleetzones.operators import occupancy as occ
 from fleetzones.operators.boxjoin import join_points_to_boxes, overlapping_box_pairs
 from fleetzones.operators.sequences import previous_in_order, sessionize
+from fleetzones.operators.vehicles import distinct_positions
 from fleetzones.operators.zones import road_squares, zone_boxes, zone_profile
 
 
@@ -110,3 +111,22 @@ def zone_transitions(visits: DataFrame) -> DataFrame:
     moves = p.where(F.col("prev_bh").isNotNull() & (F.col("prev_bh") != F.col("bh")))
     return moves.groupBy(F.col("prev_bh").alias("from_bh"), F.col("bh").alias("to_bh")).agg(
         F.count(F.lit(1)).alias("transitions"), F.count_distinct("carno").alias("vehicles"))
+
+
+def road_speeds(pings: DataFrame, zones: DataFrame, minutes: int = defaults.WINDOW_MINUTES,
+                half_width: float = defaults.ROAD_HALF_WIDTH, gap_minutes: int = 10) -> DataFrame:
+    """Mean speed on each road per window, from legs between consecutive pings
+    of one plate that both lie on the road, at most ``gap_minutes`` apart."""
+    order = ["pos_time", "pos_lat", "pos_lon"]
+    micros = F.unix_micros("pos_time") - F.unix_micros("prev_pos_time")
+    legs = (previous_in_order(distinct_positions(pings), ["carno"], order, order)
+            .withColumn("_s", micros / 1e6).where((F.col("_s") > 0) & (F.col("_s") <= gap_minutes * 60)))
+    squares = (zone_boxes(zones, half_width).where(F.col("kind") == "road")
+               .select("bh", "min_lon", "max_lon", "min_lat", "max_lat"))
+    ends = join_points_to_boxes(legs, squares).select(*legs.columns, "bh").distinct()
+    both = (join_points_to_boxes(ends, squares.withColumnRenamed("bh", "_from"), lon="prev_pos_lon", lat="prev_pos_lat")
+            .where(F.col("_from") == F.col("bh")).select(*ends.columns).distinct())
+    metres = haversine_m("prev_pos_lat", "prev_pos_lon", "pos_lat", "pos_lon")
+    return both.groupBy(window_floor("prev_pos_time", minutes).alias("window_start"), "bh").agg(
+        F.count(F.lit(1)).alias("legs"), F.count_distinct("carno").alias("vehicles"),
+        (3.6 * F.sum(metres) / F.sum("_s")).alias("mean_speed_kmh"))

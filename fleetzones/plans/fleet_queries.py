@@ -181,3 +181,31 @@ def detail_orphans(spark: SparkSession, d: str) -> DataFrame:
 
 def occupancy_history_trend(spark: SparkSession, d: str) -> DataFrame:
     return history.occupancy_history_trend(history.summary_history_dedupe(read_table(spark, d, SUMMARY)))
+
+
+def summary_detail_audit(spark: SparkSession, d: str) -> DataFrame:
+    """Stored runs whose vehicle count disagrees with their detail rows."""
+    return history.summary_detail_audit(read_table(spark, d, SUMMARY), read_table(spark, d, DETAIL))
+
+
+def occupancy_anomalies(spark: SparkSession, d: str, k: float = 3.0) -> DataFrame:
+    """Windows with far more vehicles in a zone than its stored history suggests."""
+    windows = occ.occupancy_by_window(_pings(spark, d), read_zones(spark, d)).summary
+    return history.occupancy_anomalies(windows, summary_history_dedupe(spark, d), k)
+
+
+# ---------------------------------------------------- vehicles, trips and roads
+
+def vehicle_registry(spark: SparkSession, d: str) -> DataFrame:
+    """Master list of vehicles, spellings of a plate merged."""
+    return vehicles.vehicle_registry(_pings(spark, d))
+
+
+def trip_records(spark: SparkSession, d: str, gap_minutes: int = 10) -> DataFrame:
+    """Ledger of completed trips."""
+    return trips.trip_records(_pings(spark, d), gap_minutes)
+
+
+def road_speeds(spark: SparkSession, d: str, gap_minutes: int = 10) -> DataFrame:
+    """Mean taxi speed on each road in every window."""
+    return za.road_speeds(_pings(spark, d), read_zones(spark, d), gap_minutes=gap_minutes)

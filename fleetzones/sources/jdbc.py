@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fleetzones.functions import as_timestamp
 from fleetzones.operators.occupancy import check_window
 from fleetzones.sources.feeds import feed_pings
-from fleetzones.sources.schemas import FEED_COLUMNS
+from fleetzones.sources.schemas import FEED_COLUMNS, ZONE_SCHEMA
 
 
 def jdbc_feed(spark: SparkSession, url: str, table: str, start, end, properties: dict | None = None,
@@ -42,20 +42,24 @@ def jdbc_ping_scan(spark: SparkSession, url: str, start, end, main_table: str =
     return feed_pings(a, main_table).unionByName(feed_pings(b, second_table))
 
 
+def jdbc_zone_scan(spark: SparkSession, url: str, table: str = "taxi_region",
+                   properties: dict | None = None) -> DataFrame:
+    """The zone vertices of a database table, as ``read_zones`` gives them; the
+    table may hold coordinates as numbers or as text."""
+    stored = spark.read.format("jdbc").options(url=url, dbtable=table, **(properties or {})).load()
+    return stored.select(*(F.col(f.name).try_cast(f.dataType).alias(f.name) for f in ZONE_SCHEMA))
+
+
 def jdbc_append_new(rows: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
-    """Append the rows whose ``id`` the database table does not hold yet.
+    """Append the rows whose ``id`` the database table does not hold yet; the
+    table is made if it is missing.
 
     Only the id column of the stored table is read.  JDBC writes are
     at-least-once per task; the anti-join makes a rerun of the same run a no-op.
     """
     spark = rows.sparkSession
-    opts = dict(properties or {})
-    try:
-        stored = (spark.read.format("jdbc").options(url=url, dbtable=table, **opts).load()
-                  .select("id"))
-        new = rows.join(stored, "id", "left_anti")
-    except Exception as err:
-        if "does not exist" not in str(err).lower() and "not found" not in str(err).lower():
-            raise
-        new = rows
-    new.write.format("jdbc").options(url=url, dbtable=table, **opts).mode("append").save()
+    opts = {"url": url, "dbtable": table, **(properties or {})}
+    # appending no rows makes a missing table and leaves any other as it is
+    spark.createDataFrame([], rows.schema).write.format("jdbc").options(**opts).mode("append").save()
+    stored = spark.read.format("jdbc").options(**opts).load().select("id")
+    rows.join(stored, "id", "left_anti").write.format("jdbc").options(**opts).mode("append").save()

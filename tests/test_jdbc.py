@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetzones.operators import occupancy as occ
 from fleetzones.plans import sinks
 from fleetzones.sources.feeds import pings_union
-from fleetzones.sources.jdbc import jdbc_append_new, jdbc_ping_scan
+from fleetzones.sources.jdbc import jdbc_append_new, jdbc_ping_scan, jdbc_zone_scan
 from fleetzones.sources.tables import read_feeds, read_zones
 from tests.conftest import data_root
 
@@ -49,3 +49,12 @@ def test_sinks_append_once(spark, url):
     assert stored.count() == run.summary.count()
     assert stored.select("id").distinct().count() == stored.count()
     assert stored.where(F.col("id").isNull()).count() == 0
+
+
+def test_zone_scan_reads_coordinates_held_as_text(spark, url):
+    zones = read_zones(spark, os.path.join(data_root(), "sf0.001"))
+    held = zones.withColumns({c: F.col(c).cast("string") for c in ("pos_lon", "pos_lat")})
+    held.write.format("jdbc").options(url=url, dbtable="taxi_region", **DRIVER).save()
+    got = jdbc_zone_scan(spark, url, properties=DRIVER)
+    assert got.schema == zones.schema
+    assert sorted(map(str, got.collect())) == sorted(map(str, zones.collect()))

@@ -72,13 +72,15 @@ def test_gradient_descent_matches_loop(spark):
     assert np.allclose([got[j + 1] for j in range(len(w))], w, rtol=1e-9, atol=1e-12)
 
 
-def test_wide_gradient_descent_path_agrees(spark):
-    d = os.path.join(data_root(), "sf0.001")
-    rows = mq.libsvm_scan(spark, d)
-    width = rg.feature_width(rows)
-    a, sa = rg.gradient_descent(rows, width, iterations=5)
-    b, sb = rg.gradient_descent(rows, width, iterations=5, moment_limit=0)
-    assert sa == sb and np.allclose(a, b, rtol=1e-9)
+def test_wide_gradient_descent_takes_the_same_steps(spark):
+    rng = np.random.default_rng(3)
+    x, y = rng.uniform(-0.1, 0.1, (20, 300)), rng.uniform(-1, 1, 20)
+    rows = spark.createDataFrame([(a.tolist(), float(b)) for a, b in zip(x, y)], "features array<double>, label double")
+    w = np.zeros(300)
+    for i in range(1, 6):
+        w = w - x.T @ (x @ w - y) / len(y) / math.sqrt(i)
+    got, steps = rg.gradient_descent(rows, rg.feature_width(rows), iterations=5, tol=0)
+    assert steps == 5 and np.allclose(got, w, rtol=1e-9)
 
 
 def test_libsvm_lines(spark):
