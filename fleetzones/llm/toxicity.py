@@ -8,6 +8,10 @@ length-normalised log-likelihood ratio, over the whole and over its worst words.
 
 Letters are UTF-8 bytes and a word begins with a boundary, so spellings that only
 share a stem with known ones are recognised in any language.
+
+Counts are exact and stay in Spark tables that grow with the texts.  Workers hold
+the n-grams of the commonest contexts; words with any other context are joined to
+the whole table, and their ratios back to the texts.
 """
 
 from __future__ import annotations
@@ -22,8 +26,8 @@ from fleetzones.llm.store import settled
 
 #: Bytes in an n-gram: of the two models, then of the shared backoff.
 ORDERS = (7, 4, 2)
-#: Slots of each count table, a prime. Rare n-grams share slots beyond that.
-SLOTS = 1_048_573
+#: Commonest contexts whose n-grams every worker holds.
+LISTED = 1 << 19
 DISCOUNT = 0.75
 #: Sightings' worth of trust that every context gives the shared backoff.
 TRUST = 10.0
@@ -69,69 +73,140 @@ def _count_grams(batches):
         yield counted()
 
 
-def _table(rows: DataFrame, key: str, columns: list[str]) -> np.ndarray:
-    """Sums of the columns by slot: one array row each."""
-    sums = rows.groupBy((F.expr(key) % SLOTS).alias("slot")).agg(*(F.sum(F.expr(c)).cast("float").alias(f"c{i}")
-                                                                  for i, c in enumerate(columns))).toArrow()
-    out = np.zeros((len(columns), SLOTS), np.float32)
-    for i in range(len(columns)):
-        out[i, sums["slot"].to_numpy()] = sums[f"c{i}"].to_numpy()
-    return out
-
-
-def fit_models(texts: DataFrame) -> dict[str, list[np.ndarray]]:
-    """Count tables of both models from all rows of ``text`` (binary), ``label``.
+def fit_models(texts: DataFrame) -> DataFrame:
+    """Log-likelihood ratio of toxic to ordinary for every n-gram in the rows of
+    ``text`` (binary), ``label``.
 
-    Counting is a Spark aggregation over every text; what reaches the driver
-    is a fixed number of slots for each table.
+    Returns ``gram``, ``context`` (all but its last byte), ``times`` (sightings
+    of the context), ``base`` (ratio of a byte never seen in that context) and
+    ``more`` (what the n-gram's own ratio adds to it).  An n-gram whose context
+    was never seen says nothing, so its ratio is 0.
     """
     grams = settled(texts.mapInArrow(_count_grams, "gram long, ordinary long, toxic long")
                     .groupBy("gram").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")))
-    top = _table(grams, "gram", ["ordinary", "toxic"])
-    contexts = _table(grams, "shiftright(gram, 8)", ["ordinary", "toxic", "int(ordinary > 0)", "int(toxic > 0)"])
-    shared, types = [], grams.select("gram")
+    contexts = grams.groupBy(F.expr("shiftright(gram, 8)").alias("context")).agg(
+        *(F.sum(c).alias(f"all_{c}") for c in ("ordinary", "toxic")),
+        *(F.count(F.when(F.col(c) > 0, 1)).alias(f"kinds_{c}") for c in ("ordinary", "toxic")))
+    types, shared = grams.select("gram"), []
     for order in ORDERS[1:]:
         # a continuation count: how many different longer n-grams end like this
-        types = types.groupBy((F.col("gram").bitwiseAND((1 << 8 * order) - 1)).alias("gram")).agg(F.count("*").alias("n"))
-        shared += [_table(types, "gram", ["n"]), _table(types, "shiftright(gram, 8)", ["n", "1"])]
-    return {"top": [top, contexts], "shared": shared}
+        types = types.groupBy(F.col("gram").bitwiseAND((1 << 8 * order) - 1).alias("gram")).agg(F.count("*").alias("n"))
+        shared.append(types)
+    chance = None
+    for order, types in reversed(list(zip(ORDERS[1:], shared))):
+        before = types.groupBy(F.expr("shiftright(gram, 8)").alias("before")).agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
+        types = types.withColumn("before", F.expr("shiftright(gram, 8)")).join(before, "before")
+        lower = F.lit(1 / 256)
+        if chance is not None:
+            types = types.withColumn("end", F.col("gram").bitwiseAND((1 << 8 * shorter) - 1)).join(chance, "end")
+            lower = F.col("chance")
+        known = F.greatest(F.col("n") - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col("kinds") * lower
+        chance, shorter = types.select(F.col("gram").alias("end"), (known / F.col("total")).alias("chance")), order
+    rows = (grams.withColumn("context", F.expr("shiftright(gram, 8)")).join(contexts, "context")
+            .withColumn("end", F.col("gram").bitwiseAND((1 << 8 * shorter) - 1)).join(chance, "end"))
+
+    def ratio(known):
+        return F.log(known("toxic") / (F.col("all_toxic") + TRUST)) - F.log(known("ordinary") / (F.col("all_ordinary") + TRUST))
+
+    def left(c):
+        return DISCOUNT * F.col(f"kinds_{c}") + TRUST
+
+    base = ratio(left)
+    own = ratio(lambda c: F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) + left(c) * F.col("chance"))
+    # the chance itself is the same in both models and cancels out for bytes never seen
+    return settled(rows.select("gram", "context", (F.col("all_ordinary") + F.col("all_toxic")).alias("times"),
+                               base.alias("base"), (own - base).alias("more")))
 
 
 class WordScores:
-    """Log-likelihood ratio of toxic to ordinary for each word."""
+    """Log-likelihood ratio of toxic to ordinary for each word; NaN where the
+    n-grams at hand can't tell."""
 
-    def __init__(self, model: dict[str, list[np.ndarray]]) -> None:
+    def __init__(self, grams: np.ndarray, more: np.ndarray, contexts: np.ndarray, base: np.ndarray, whole: bool) -> None:
         self.ratios: dict[bytes, float] = {}
-        self.top, self.contexts = model["top"]
-        self.shared = list(zip(ORDERS[1:], model["shared"][::2], model["shared"][1::2]))
+        self.grams, self.more, self.contexts, self.base, self.whole = grams, more, contexts, base, whole
 
     def learn(self, words: list[bytes]) -> None:
         keys, owner = _grams(words)
-        chance = np.full(len(keys), 1 / 256)
-        for order, counts, contexts in reversed(self.shared):
-            part = keys & ((1 << 8 * order) - 1)
-            seen, (total, kinds) = counts[0][part % SLOTS], contexts[:, (part >> 8) % SLOTS]
-            known = np.maximum(seen - DISCOUNT, 0) + DISCOUNT * kinds * chance
-            chance = np.where(total > 0, known / np.maximum(total, 1), chance)
-        seen, context = self.top[:, keys % SLOTS], self.contexts[:, (keys >> 8) % SLOTS]
         ratio = np.zeros(len(keys))
-        for i, sign in ((0, -1), (1, 1)):
-            known = np.maximum(seen[i] - DISCOUNT, 0) + (DISCOUNT * context[2 + i] + TRUST) * chance
-            ratio += sign * np.log(known / (context[i] + TRUST))
+        at = np.searchsorted(self.contexts, keys >> 8)
+        listed = self.contexts[at] == keys >> 8
+        ratio[listed] = self.base[at[listed]]
+        seen = np.flatnonzero(listed)
+        at = np.searchsorted(self.grams, keys[seen])
+        same = self.grams[at] == keys[seen]
+        ratio[seen[same]] += self.more[at[same]]
+        if not self.whole:
+            ratio[~listed] = np.nan
         self.ratios.update(zip(words, np.bincount(owner, ratio, len(words)).tolist()))
 
-    def features(self, text: bytes | None) -> list[float]:
-        """What a text is judged by; all 0 for a text without words."""
+    def read(self, text: bytes | None) -> tuple[float, list[float], list[bytes]]:
+        """Sum and three greatest of the known words' ratios, and the other words."""
         words = (text or b"").lower().split()
-        if not words:
-            return [0.0] * 3
         if len(self.ratios) > REMEMBERED:
             self.ratios.clear()
         if new := set(words).difference(self.ratios):
             self.learn(list(new))
         ratios = np.fromiter(map(self.ratios.__getitem__, words), np.float64, len(words))
-        worst = np.sort(ratios)[:-4:-1]
-        return [float(ratios.sum() / (len(text) + 1)), float(worst[0]), float(worst.sum() / 3)]
+        unknown = np.isnan(ratios)
+        known = ratios[~unknown]
+        return float(known.sum()), np.sort(known)[:-4:-1].tolist(), [words[i] for i in np.flatnonzero(unknown)]
+
+
+def _common(model: DataFrame, listed: int) -> tuple:
+    """The n-grams of the ``listed`` commonest contexts, sorted, and whether
+    these are all."""
+    contexts = model.groupBy("context").agg(F.first("times").alias("times"), F.first("base").alias("base"))
+    chosen = settled(contexts.orderBy(F.desc("times"), "context").limit(listed))
+    grams = model.join(chosen.select("context"), "context").select("gram", "more").toArrow().sort_by("gram")
+    rows = chosen.select("context", "base").toArrow().sort_by("context")
+    # a last key above all others, so that every search ends at a row
+    columns = [np.append(t[c].to_numpy(), end) for t, c, end in (
+        (grams, "gram", 1 << 62), (grams, "more", 0.0), (rows, "context", 1 << 62), (rows, "base", 0.0))]
+    return *columns, contexts.count() == rows.num_rows
+
+
+def _word_grams(batches):
+    for batch in batches:
+        if batch.num_rows:
+            keys, owner = _grams(batch.column(0).to_pylist())
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner)), pa.array(keys), pa.array(keys >> 8)],
+                                             names=["word", "gram", "context"])
+
+
+def text_features(texts: DataFrame, model: DataFrame, listed: int = LISTED) -> DataFrame:
+    """``id`` and ``features`` of every row of ``id``, ``text`` (binary): the
+    ratio for each byte, that of the worst word and the mean of the worst three;
+    all 0 for a text without words."""
+    common = _common(model, listed)
+    shared = texts.sparkSession.sparkContext.broadcast(common)
+
+    def measure(batches):
+        words = scores_of(shared)
+        for batch in batches:
+            total, worst, rest = zip(*(words.read(t.as_py()) for t in batch.column(1))) if batch.num_rows else ((), (), ())
+            size = [len(t.as_py() or b"") for t in batch.column(1)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(size, pa.int64()), pa.array(total, pa.float64()),
+                 pa.array(worst, pa.list_(pa.float64())), pa.array(rest, pa.list_(pa.binary()))],
+                names=["id", "size", "total", "worst", "rest"])
+
+    read = settled(texts.mapInArrow(measure, "id long, size long, total double, worst array<double>, rest array<binary>")
+                   .withColumn("row", F.monotonically_increasing_id()))
+    if not common[-1]:
+        rest = read.select("row", F.explode("rest").alias("word"))
+        grams = rest.select("word").distinct().mapInArrow(_word_grams, "word binary, gram long, context long")
+        bases = model.groupBy("context").agg(F.first("base").alias("base"))
+        ratios = (grams.join(bases, "context").join(model.select("gram", "more"), "gram", "left")
+                  .groupBy("word").agg(F.sum(F.col("base") + F.coalesce("more", F.lit(0.0))).alias("ratio")))
+        found = (rest.join(ratios, "word", "left").select("row", F.coalesce("ratio", F.lit(0.0)).alias("ratio"))
+                 .groupBy("row").agg(F.sum("ratio").alias("more"), F.collect_list("ratio").alias("others")))
+        read = (read.join(found, "row", "left")
+                .withColumn("total", F.col("total") + F.coalesce("more", F.lit(0.0)))
+                .withColumn("worst", F.slice(F.sort_array(F.concat("worst", F.coalesce("others", F.array().cast("array<double>"))), False), 1, 3)))
+    top = F.coalesce(F.get("worst", F.lit(0)), F.lit(0.0))
+    three = F.aggregate("worst", F.lit(0.0), lambda a, b: a + b) / 3
+    return read.select("id", F.array(F.col("total") / (F.col("size") + 1), top, three).alias("features"))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -153,33 +228,16 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     scale = sample_of(usable, min(calibrated_on, usable.count() // 5))
     held = F.broadcast(scale.select("id"))  # at most calibrated_on rows
     model = fit_models(texts.join(usable.join(held, "id", "left_anti"), "id").select("text", "label"))
-    shared = spark.sparkContext.broadcast(model)
-
-    def measure(batches):
-        words = scores_of(shared)
-        for batch in batches:
-            found = [words.features(t.as_py()) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.float64()))],
-                                             names=["id", "features"])
-
-    known = (texts.join(F.broadcast(scale), "id").select("label", "text")
-             .mapInArrow(measure, "id int, features array<double>").toArrow())
-    y = known["id"].to_numpy()
-    x = np.array(known["features"].to_pylist())
-    weights = fit_logistic(x, y) if len(set(y.tolist())) == 2 else None
-
-    def judge(batches):
-        for batch in measure(batches):
-            x = np.array(batch.column(1).to_pylist()).reshape(batch.num_rows, -1)
-            if weights is None:
-                score = np.zeros(len(x))
-            else:
-                score = 1 / (1 + np.exp(-np.clip(x @ weights[:-1] + weights[-1], -30, 30)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(score)], names=["id", "score"])
-
-    scored = texts.mapInArrow(judge, "id long, score double")
-    return scored.select(F.col("id").alias(id_col), held_out("id", parts, part).alias("held_out"), "score",
-                         (F.col("score") >= threshold).cast("int").alias("predicted"))
+    measured = settled(text_features(texts, model))
+    known = measured.join(F.broadcast(scale), "id").select("label", "features").toArrow()
+    y = known["label"].to_numpy()
+    score = F.lit(0.0)
+    if len(set(y.tolist())) == 2:
+        *weights, start = fit_logistic(np.array(known["features"].to_pylist()), y).tolist()
+        score = 1 / (1 + F.exp(-sum((F.get("features", F.lit(i)) * w for i, w in enumerate(weights)), F.lit(start))))
+    return (measured.withColumn("score", score)
+            .select(F.col("id").alias(id_col), held_out("id", parts, part).alias("held_out"), "score",
+                    (F.col("score") >= threshold).cast("int").alias("predicted")))
 
 
 _scores: dict[int, WordScores] = {}
@@ -190,5 +248,5 @@ def scores_of(shared) -> WordScores:
     key = id(shared.value)
     if key not in _scores:
         _scores.clear()
-        _scores[key] = WordScores(shared.value)
+        _scores[key] = WordScores(*shared.value)
     return _scores[key]

@@ -18,7 +18,7 @@ from fleetzones.llm import repeated_passages
 from fleetzones.llm.repeated_passages import remove_repeats, repeated_spans
 from fleetzones.llm.token_counts import at_limits, count_tokens
 from fleetzones.llm.tokens import WordEncoder, read_definition
-from fleetzones.llm.toxicity import score_toxicity
+from fleetzones.llm.toxicity import fit_models, score_toxicity, text_features
 
 SCHEMA = "doc_id long, text string, source string, n_words string"
 
@@ -223,3 +223,20 @@ def test_classifiers_on_held_out_texts(spark):
         assert len(tested) > 80
         assert sum(got[x[0]].predicted == x[column] for x in tested) >= 0.95 * len(tested)
         assert {r.score for r in score(docs, known.limit(0)).collect()} == {0.0}
+
+
+def test_toxic_ngrams_are_counted_apart_and_found_beyond_the_common_ones(spark):
+    # 1,048,573 apart as numbers, so a table of that many slots would mix them; made up for the test
+    first = int.from_bytes(b"  zorkl", "big")
+    other = first + 1_048_573 * 256
+    texts = spark.createDataFrame([(k.to_bytes(7, "big").strip(), label) for k, label in ((first, 1), (other, 0))
+                                   for _ in range(50)], "text binary, label int")
+    model = fit_models(texts)
+    ratio = {r.gram: r.base + r.more for r in model.collect()}
+    assert ratio[first] > 0.5 and ratio[other] < -0.5
+    rows = [(i, t) for i, t in enumerate([b"zorkl", b"a zorkl b zorky", b"x", b"", None, b"zorkl zork zo"])] + [(0, b"zorkl")]
+    docs = spark.createDataFrame(rows, "id long, text binary")
+    whole, joined = (sorted((r.id, r.features) for r in text_features(docs, model, n).collect()) for n in (1000, 2))
+    assert len(whole) == len(rows) and whole[0][1][1] > 1
+    for a, b in zip(whole, joined):
+        assert a[0] == b[0] and a[1] == pytest.approx(b[1])
