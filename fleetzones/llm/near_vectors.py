@@ -5,9 +5,10 @@ random directions, and the codes are put in order.  Vectors at a small angle
 mostly share their first bits and so come close together; they are compared
 within windows of that order.  A pair that one pass separates meets in another.
 
-Where a dense group shares more leading bits than chance allows and overflows its
-window, the windows it fills are compared with each other as well, so no group
-is too large to be seen whole.
+Equal vectors are compared once and carry their number.  Where a dense group shares
+more leading bits than chance allows and overflows its window, the windows it fills
+are also compared two by two, each pair as a tile of its own, so no group is too
+large to be seen whole and no task receives more than two windows at once.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -88,58 +90,71 @@ def _dense_runs(cuts: np.ndarray, bits: int) -> np.ndarray:
     return first
 
 
+def _tiles(window: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The tiles of vectors in these windows, one for each window of the run:
+    the vector's position, and the tile's lower and upper window."""
+    start = runs[window]
+    copies = np.searchsorted(runs, start, "right") - start
+    row = np.repeat(np.arange(len(window)), copies)
+    other = np.arange(len(row)) - np.repeat(np.cumsum(copies) - copies, copies) + start[row]
+    return row, np.minimum(window[row], other), np.maximum(window[row], other)
+
+
 def _dealt(cuts: list[np.ndarray], runs: list[np.ndarray]):
-    """Send each vector to its window of every pass, and to the earlier windows
-    of its run as a guest."""
+    """Send each vector to the tiles of its window in every pass; in a tile of
+    two windows those of the upper one are guests."""
     passes = len(cuts)
 
     def run(batches):
         for batch in batches:
             at, unit = _usable(batch.column(1))
-            ids = batch.column(0).to_numpy(zero_copy_only=False)[at]
+            ids, least, weight = (batch.column(c).to_numpy(zero_copy_only=False)[at] for c in (0, 2, 3))
             codes = _codes(unit, passes)
             window = np.stack([np.searchsorted(c, codes[:, p], "right") for p, c in enumerate(cuts)], 1)
             start = np.stack([r[window[:, p]] for p, r in enumerate(runs)], 1)
             met = [s.tobytes() for s in start.astype(np.int32)]
             packed = [v.tobytes() for v in unit]
             for p in range(passes):
-                copies = window[:, p] - start[:, p] + 1
-                row = np.repeat(np.arange(len(at)), copies)
-                back = np.arange(len(row)) - np.repeat(np.cumsum(copies) - copies, copies)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array((p << 40) + window[row, p] - back), pa.array(back > 0), pa.array(ids[row]),
-                     pa.array([met[i] for i in row], pa.binary()), pa.array([packed[i] for i in row], pa.binary())],
-                    names=["tile", "guest", "id", "met", "vector"])
+                rows, lows, highs = _tiles(window[:, p], runs[p])
+                for k in range(0, len(rows), 4096):
+                    row, low, high = rows[k:k + 4096], lows[k:k + 4096], highs[k:k + 4096]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array((p << 48) + (low << 24) + high), pa.array(window[row, p] > low), pa.array(ids[row]),
+                         pa.array(least[row]), pa.array(weight[row]), pa.array([met[i] for i in row], pa.binary()),
+                         pa.array([packed[i] for i in row], pa.binary())],
+                        names=["tile", "guest", "id", "least", "weight", "met", "vector"])
     return run
 
 
 def _links(cosine: float):
-    """The links of a window that no earlier pass has shown: how many each
+    """The links of a tile that no earlier pass has shown: how many each
     vector has, and one vector that it hangs together with."""
     def run(batches):
         for tile in sorted_groups(batches, "tile"):
-            p = tile["tile"][0].as_py() >> 40
-            guest, ids = tile["guest"].to_numpy(), tile["id"].to_numpy()
+            key = tile["tile"][0].as_py()
+            p, single = key >> 48, (key >> 24) & 0xFFFFFF == key & 0xFFFFFF
+            guest, ids, ends, weight = (tile[c].to_numpy() for c in ("guest", "id", "least", "weight"))
             met = np.stack([np.frombuffer(m.as_py(), np.int32) for m in tile["met"]])
             vectors = [np.frombuffer(v.as_py(), np.float64) for v in tile["vector"]]
             sizes = np.array([len(v) for v in vectors])
             count, label = np.zeros(len(ids), np.int64), np.arange(len(ids))
-            pairs = []
+            pairs = [np.empty((2, 0), np.int32)]
             for size in np.unique(sizes):
                 rows = np.flatnonzero(sizes == size)
-                block = np.stack([vectors[i] for i in rows])
-                own = np.flatnonzero(~guest[rows])
-                for low in range(0, len(own), 512):
-                    some = own[low:low + 512]
-                    a, b = np.nonzero(block[some] @ block.T >= cosine)
-                    a = some[a]
-                    once = guest[rows[b]] | (a < b)
-                    pairs.append(np.stack([rows[a[once]], rows[b[once]]]))
+                own, others = rows[~guest[rows]], rows if single else rows[guest[rows]]
+                block = np.stack([vectors[i] for i in others]).T if len(others) else np.empty((size, 0))
+                for low in range(0, len(own), 256):
+                    some = own[low:low + 256]
+                    a, b = np.nonzero(np.stack([vectors[i] for i in some]) @ block >= cosine)
+                    a, b = some[a], others[b]
+                    new = a < b if single else np.ones(len(a), bool)
+                    for q in range(p):
+                        new &= met[a, q] != met[b, q]
+                    a, b = a[new], b[new]
+                    count += np.bincount(a, weight[b], len(ids)).astype(np.int64)
+                    count += np.bincount(b, weight[a], len(ids)).astype(np.int64)
+                    pairs.append(np.stack([a, b]).astype(np.int32))
             a, b = np.concatenate(pairs, axis=1)
-            new = ~(met[a, :p] == met[b, :p]).any(axis=1)
-            a, b = a[new], b[new]
-            np.add.at(count, a, 1)
-            np.add.at(count, b, 1)
             while len(a):
                 least = np.minimum(label[a], label[b])
                 if (least == label[a]).all() and (least == label[b]).all():
@@ -147,11 +162,21 @@ def _links(cosine: float):
                 np.minimum.at(label, a, least)
                 np.minimum.at(label, b, least)
             some = count > 0
-            yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(count[some]), pa.array(ids[label[some]])],
-                                             names=["id", "links", "with"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids[some]), pa.array(count[some]), pa.array(ends[some]), pa.array(ends[label[some]])],
+                names=["id", "links", "least", "with"])
     return run
 
 
+def _contents(batches):
+    """A digest of each vector's direction, null without one."""
+    for batch in batches:
+        at, unit = _usable(batch.column(1))
+        digests = np.full(batch.num_rows, None, object)
+        digests[at] = [xxhash.xxh3_128_digest((v + 0.0).tobytes()) for v in unit]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(digests, pa.binary())], names=["id", "vector", "content"])
+
+
 def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", cosine: float = 0.9,
                  window: int = WINDOW, missed: float = 0.001) -> DataFrame:
     """Link vectors whose cosine, in double precision, is at least ``cosine``.
@@ -166,8 +191,13 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     id.  Rows that repeat an id are compared like others and report the sum of
     their links.
     """
-    rows = settled(vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector")))
-    known = rows.where("id is not null and vector is not null")
+    given = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
+    rows = settled(given.mapInArrow(_contents, "id long, vector array<double>, content binary"))
+    # equal vectors are one class, stood for by its least id
+    classes = settled(rows.where("id is not null and content is not null").groupBy("content")
+                      .agg(F.min("id").alias("least"), F.first("vector").alias("vector"), F.count("*").alias("weight"))
+                      .withColumn("id", F.monotonically_increasing_id()))
+    known = classes.select("id", "vector", "least", "weight")
     total = known.count()
     passes = passes_needed(total, window, cosine, missed)
     parts = -(-total // window)
@@ -179,12 +209,18 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
             cuts[p] = np.unique(np.array(found, np.int64))
     bits = min(64, math.ceil(math.log2(max(parts, 2))) + 8)
     tiles = known.mapInArrow(_dealt(cuts, [_dense_runs(c, bits) for c in cuts]),
-                             "tile long, guest boolean, id long, met binary, vector binary")
+                             "tile long, guest boolean, id long, least long, weight long, met binary, vector binary")
     links = settled(tiles.repartition("tile").sortWithinPartitions("tile")
-                    .mapInArrow(_links(cosine), "id long, links long, with long"))
-    counts = links.groupBy(F.col("id").alias("node")).agg(F.sum("links").alias("n_links"))
-    groups = components(links.select(F.col("id").alias("a"), F.col("with").alias("b")))
+                    .mapInArrow(_links(cosine), "id long, links long, least long, with long"))
+    counts = links.groupBy("id").agg(F.sum("links").alias("links"))
+    members = (rows.join(classes.where("weight > 1").select("content", "least"), "content")
+               .where("id != least").select(F.col("id").alias("a"), F.col("least").alias("b")))
+    groups = components(links.select(F.col("least").alias("a"), F.col("with").alias("b")).union(members))
+    found = (classes.join(counts, "id", "left")
+             .select("content", (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("links")))
+    summed = (rows.where("id is not null").select("id", "content").join(found, "content").groupBy(F.col("id").alias("node"))
+              .agg(F.sum("links").alias("n_links")))
     component = F.coalesce("component", "id")
-    return (rows.select("id").join(counts.join(groups, "node", "left"), F.col("id") == F.col("node"), "left")
+    return (rows.select("id").join(summed.join(groups, "node", "left"), F.col("id") == F.col("node"), "left")
             .select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).alias("n_links"),
                     component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept")))

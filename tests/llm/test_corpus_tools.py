@@ -10,6 +10,7 @@ import pytest
 from fleetzones.llm import fingerprints as fp
 from fleetzones.llm.main_text import extract_text, fit_weights, labelled_region, main_texts, tokens
 from fleetzones.llm.near_duplicates import near_duplicates
+from fleetzones.llm.near_vectors import _tiles as tiles_of_windows
 from fleetzones.llm.near_vectors import near_vectors
 from fleetzones.llm.packing import pack_documents, sum_of_squares
 from fleetzones.llm.pareto_mix import mix_sources
@@ -240,3 +241,21 @@ def test_toxic_ngrams_are_counted_apart_and_found_beyond_the_common_ones(spark):
     assert len(whole) == len(rows) and whole[0][1][1] > 1
     for a, b in zip(whole, joined):
         assert a[0] == b[0] and a[1] == pytest.approx(b[1])
+
+
+def test_equal_vectors_are_compared_once(spark):
+    rows = spark.range(30_000).selectExpr("id + 100 as vec_id", "array(1D, 2D, 3D, 4D) as embedding")
+    rows = rows.union(spark.createDataFrame([(5, [1.0, 2.0, 3.0, 4.01]), (5, [-1.0, 0.0, 0.0, 0.0]), (6, [-1.0, 0.0, 0.0, 0.0])], rows.schema))
+    got = near_vectors(rows).groupBy("vec_id", "n_links", "component_id", "kept").count().collect()
+    found = {r.vec_id: tuple(r)[1:] for r in got}
+    assert found[5] == (30_001, 5, True, 2) and found[6] == (1, 5, False, 1)
+    assert len(got) == 30_002 and all(found[i] == (30_000, 5, False, 1) for i in range(100, 30_100))
+
+
+def test_no_tile_holds_more_than_two_windows():
+    window = np.repeat(np.arange(12), 40)
+    runs = np.array([0, *[1] * 10, 11])  # ten windows of one dense group
+    row, low, high = tiles_of_windows(window, runs)
+    assert max(Counter(zip(low.tolist(), high.tolist())).values()) == 80
+    met = {frozenset((a, b)) for a, b in zip(low.tolist(), high.tolist())}
+    assert met == {frozenset((a, b)) for a in range(12) for b in range(12) if runs[a] == runs[b]}
