@@ -29,13 +29,13 @@ from fleetzones.llm.store import settled
 WINDOW = 2048
 
 
-def passes_needed(rows: int, window: int, cosine: float, missed: float) -> int:
+def passes_needed(rows: int, window: int, cosine: float, missed: float, depth: int = 0) -> int:
     """Passes after which at most the share ``missed`` of pairs at ``cosine``
-    has never met."""
+    has never met, where pairs in the densest windows must share ``depth`` bits."""
     if rows <= window:
         return 1
     same_bit = 1 - math.acos(cosine) / math.pi
-    meet = 0.9 * same_bit ** math.log2(rows / window)
+    meet = 0.9 * same_bit ** max(depth, math.log2(rows / window))
     return max(2, math.ceil(math.log(missed) / math.log(1 - meet)))
 
 
@@ -79,6 +79,13 @@ def _coded(passes: int):
     return run
 
 
+def _depth(cuts: list[np.ndarray], bits: int) -> int:
+    """Leading bits that the cuts around a window share at most; from ``bits``
+    on, windows are joined to runs."""
+    shared = [64 - int((c[1:] ^ c[:-1]).view(np.uint64).min()).bit_length() for c in cuts if len(c) > 1]
+    return min(bits, max(shared, default=0))
+
+
 def _dense_runs(cuts: np.ndarray, bits: int) -> np.ndarray:
     """For each window between ``cuts`` the first one of its run: neighbours
     belong together if the codes around their cut fill a window alone."""
@@ -177,6 +184,16 @@ def _contents(batches):
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(digests, pa.binary())], names=["id", "vector", "content"])
 
 
+def _measured_cuts(known: DataFrame, passes: int, parts: int) -> list[np.ndarray]:
+    """For each pass the codes that cut its order into ``parts`` even windows."""
+    cuts = [np.empty(0, np.int64)] * passes
+    shares = [i / parts for i in range(1, parts)]
+    for p, found in (known.mapInArrow(_coded(passes), "pass int, code long").groupBy("pass")
+                     .agg(F.percentile_approx("code", shares, 10 * parts)).collect()):
+        cuts[p] = np.unique(np.array(found, np.int64))
+    return cuts
+
+
 def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", cosine: float = 0.9,
                  window: int = WINDOW, missed: float = 0.001) -> DataFrame:
     """Link vectors whose cosine, in double precision, is at least ``cosine``.
@@ -202,12 +219,13 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     passes = passes_needed(total, window, cosine, missed)
     parts = -(-total // window)
     cuts = [np.empty(0, np.int64)] * passes
+    # windows four times as dense as the average form runs, so no pair must share more bits than this to meet
+    bits = min(64, math.ceil(math.log2(max(parts, 2))) + 2)
     if parts > 1:
-        shares = [i / parts for i in range(1, parts)]
-        for p, found in (known.mapInArrow(_coded(passes), "pass int, code long").groupBy("pass")
-                         .agg(F.percentile_approx("code", shares, 10 * parts)).collect()):
-            cuts[p] = np.unique(np.array(found, np.int64))
-    bits = min(64, math.ceil(math.log2(max(parts, 2))) + 8)
+        cuts = _measured_cuts(known, passes, parts)
+        needed = passes_needed(total, window, cosine, missed, _depth(cuts, bits))
+        if needed > passes:
+            cuts = _measured_cuts(known, needed, parts)
     tiles = known.mapInArrow(_dealt(cuts, [_dense_runs(c, bits) for c in cuts]),
                              "tile long, guest boolean, id long, least long, weight long, met binary, vector binary")
     links = settled(tiles.repartition("tile").sortWithinPartitions("tile")

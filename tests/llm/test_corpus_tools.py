@@ -259,3 +259,15 @@ def test_no_tile_holds_more_than_two_windows():
     assert max(Counter(zip(low.tolist(), high.tolist())).values()) == 80
     met = {frozenset((a, b)) for a, b in zip(low.tolist(), high.tolist())}
     assert met == {frozenset((a, b)) for a in range(12) for b in range(12) if runs[a] == runs[b]}
+
+
+def test_links_in_a_dense_group_of_many_windows_are_found(spark):
+    rng = np.random.default_rng(1)
+    v = rng.standard_normal((6000, 64))
+    v[:1500] = v[0] + 0.33 * rng.standard_normal((1500, 64))  # most pairs lie close to the limit
+    unit = v / np.linalg.norm(v, axis=1)[:, None]
+    links = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    rows = spark.createDataFrame([(i, x) for i, x in enumerate(v.tolist())], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in near_vectors(rows, window=100).collect()}
+    assert all(found[i] <= n for i, n in enumerate(links.tolist()))
+    assert sum(found.values()) >= 0.999 * links.sum() > 100_000
