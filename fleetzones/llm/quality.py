@@ -93,11 +93,10 @@ class ByteNetwork:
                 alive = np.flatnonzero(top > 0) if top.any() else np.arange(FILTERS)
                 self._step_at(self.bias, alive, down[alive], seen[1], rate)
                 # the maximum teaches the bytes where it was found, the mean all bytes
-                active = (found > 0).astype(np.float32) * (down[FILTERS:2 * FILTERS] / n).astype(np.float32)
+                active, share = (found > 0).T.astype(np.float64), down[FILTERS:2 * FILTERS] / n
                 for j in range(WIDTH):
-                    grad = np.zeros((256, FILTERS), np.float32)
-                    if n <= 4096:
-                        np.add.at(grad, chunk[j:j + n], active)
+                    grad = np.stack([np.bincount(chunk[j:j + n], a, 256) for a in active], 1) * share
+                    grad = grad.astype(np.float32)
                     grad[chunk[at[alive] + j], alive] += down[alive]
                     self._step(self.filters[j], grad, seen[0][j], rate)
         *self.out, self.prior = fit_logistic(np.array([self.pooled(t) for t in texts]), np.array(labels), 0.0003)

@@ -14,7 +14,7 @@ from fleetzones.llm.near_vectors import _tiles as tiles_of_windows
 from fleetzones.llm.near_vectors import near_vectors
 from fleetzones.llm.packing import pack_documents, sum_of_squares
 from fleetzones.llm.pareto_mix import mix_sources
-from fleetzones.llm.quality import score_quality
+from fleetzones.llm.quality import ByteNetwork, score_quality
 from fleetzones.llm import repeated_passages
 from fleetzones.llm.repeated_passages import remove_repeats, repeated_spans
 from fleetzones.llm.token_counts import at_limits, count_tokens
@@ -271,3 +271,9 @@ def test_links_in_a_dense_group_of_many_windows_are_found(spark):
     found = {r.vec_id: r.n_links for r in near_vectors(rows, window=100).collect()}
     assert all(found[i] <= n for i, n in enumerate(links.tolist()))
     assert sum(found.values()) >= 0.999 * links.sum() > 100_000
+
+
+def test_mean_response_teaches_all_bytes_of_long_texts():
+    network, fresh = ByteNetwork(), ByteNetwork()
+    network.fit([bytes(range(256)) * 40, b"ab" * 5000], [1, 0], rounds=1)
+    assert (network.filters != fresh.filters).mean() > 0.5
