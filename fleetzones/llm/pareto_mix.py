@@ -45,6 +45,30 @@ def source_targets(sizes: DataFrame, weights: list[float], total: float, most: f
     return sources.select("source", "source_size", F.least(F.col("full"), highest * F.col("weight")).alias("target"))
 
 
+def _drawn(rows: DataFrame) -> DataFrame:
+    """Adds ``extra``: whether a document gets one copy more.
+
+    In order of rank, a document is in when that brings the words nearer to what
+    is left of the target.  Each pass goes on behind the first one that is not,
+    with those short enough for the rest, until nothing fits.
+    """
+    rows, before = rows.withColumn("extra", F.lit(False)), 0
+    while True:
+        taken = rows.groupBy(F.col("source").alias("_source")).agg(F.sum(F.when(F.col("extra"), F.col("size")).otherwise(0)).alias("_taken"))
+        left = F.col("chance") * F.col("source_size") - F.col("_taken")
+        fits = ~F.col("extra") & (F.col("size") > 0) & (F.col("chance") > 0) & (F.col("size") / 2 <= left)
+        open_rows = (rows.join(taken, F.col("source").eqNullSafe(F.col("_source")))
+                     .withColumn("_left", left).withColumn("_open", F.when(fits, F.col("size")).otherwise(0)))
+        # u itself rises with the rank within a source, and spreads it evenly
+        ranked = totals_before(open_rows, ["source"], ["rank", "id"], F.floor(F.col("u") * PARTS), ["_open"])
+        more = (F.col("_open") > 0) & (F.col("before__open") + F.col("_open") / 2 <= F.col("_left"))
+        rows = settled(ranked.withColumn("extra", F.col("extra") | more).select(*rows.columns))
+        now = rows.where("extra").count()
+        if now == before:
+            return rows
+        before = now
+
+
 def mix_sources(docs: DataFrame, weights: list[float] = (3, 1, 2), total: float = 1.5, most: float = 2.0,
                 id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = 7) -> DataFrame:
     """How often each document goes into a mix of ``total`` times all words.
@@ -68,11 +92,7 @@ def mix_sources(docs: DataFrame, weights: list[float] = (3, 1, 2), total: float
                     F.floor(rate).alias("whole"), (rate - F.floor(rate)).alias("chance")))
     u = (F.shiftrightunsigned("draw", 11) + F.lit(0.5)) / F.lit(float(2**53))
     rank = u / (1 - u) * (1 - F.col("chance")) / F.greatest("chance", F.lit(1e-12))
-    # u itself rises with the rank within a source, and spreads it evenly
-    ranked = totals_before(rows.withColumn("rank", rank), ["source"], ["rank", "id"],
-                           F.floor(u * PARTS), ["size"])
-    # a document is in when that brings the words nearer to what is left of the target
-    extra = F.col("before_size") + F.col("size") / 2 <= F.col("chance") * F.col("source_size")
-    copies = F.when(F.col("size") > 0, F.col("whole") + (extra & (F.col("chance") > 0)).cast("long")).otherwise(0)
-    return ranked.select(F.col("id").alias(id_col), "source", "size", "source_size", "target",
+    rows = _drawn(rows.withColumn("rank", rank).withColumn("u", u))
+    copies = F.when(F.col("size") > 0, F.col("whole") + F.col("extra").cast("long")).otherwise(0)
+    return rows.select(F.col("id").alias(id_col), "source", "size", "source_size", "target",
                          copies.alias("copies"), (copies * F.col("size")).alias("taken"))

@@ -277,3 +277,12 @@ def test_mean_response_teaches_all_bytes_of_long_texts():
     network, fresh = ByteNetwork(), ByteNetwork()
     network.fit([bytes(range(256)) * 40, b"ab" * 5000], [1, 0], rounds=1)
     assert (network.filters != fresh.filters).mean() > 0.5
+
+
+def test_mix_goes_on_behind_a_document_that_is_too_long(spark):
+    for seed in range(4):
+        sizes = [400] + [10] * 40
+        docs = spark.createDataFrame([(i, "w " * n, "s") for i, n in enumerate(sizes)], "doc_id long, text string, source string")
+        rows = mix_sources(docs, total=0.4, seed=seed).collect()
+        taken = sum(r.taken for r in rows)
+        assert abs(taken - rows[0].target) <= 5 or any(r.taken == 400 for r in rows)
