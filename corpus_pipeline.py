@@ -13,6 +13,7 @@ from fleetzones.llm.near_duplicates import near_duplicates
 from fleetzones.llm.packing import pack_documents
 from fleetzones.llm.pareto_mix import mix_sources
 from fleetzones.llm.repeated_passages import remove_repeats
+from fleetzones.llm.store import written
 from fleetzones.llm.toxicity import score_toxicity
 from fleetzones.session import new_run_dir
 
@@ -25,9 +26,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
+    """One document of each group of near-duplicates, and one row of each id;
+    rows without an id all go on."""
     rest = near_duplicates(docs).where("not kept and doc_id is not null").select("doc_id").distinct()
-    return docs.join(rest, "doc_id", "left_anti").select(docs.columns)
+    docs = docs.join(rest, "doc_id", "left_anti").select(docs.columns)
+    again = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    # the least row stands for its id, so reruns agree
+    one = docs.join(again, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
+    return docs.join(again, "doc_id", "left_anti").select(docs.columns).union(one)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -41,9 +47,11 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    return (docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-            .select(docs.columns))
+    # ids may be null or repeat, so each row gets a number, stored with it
+    docs = written(docs.withColumn("_row", F.monotonically_increasing_id()))
+    copies = mix_sources(docs, carry=("_row",)).where("copies > 0").select("_row", "copies")
+    return (docs.join(copies, "_row").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+            .select([c for c in docs.columns if c != "_row"]))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

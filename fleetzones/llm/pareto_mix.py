@@ -70,11 +70,13 @@ def _drawn(rows: DataFrame) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, weights: list[float] = (3, 1, 2), total: float = 1.5, most: float = 2.0,
-                id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = 7) -> DataFrame:
+                id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = 7,
+                carry: tuple[str, ...] = ()) -> DataFrame:
     """How often each document goes into a mix of ``total`` times all words.
 
     Returns per row ``id_col``, ``source``, ``size`` (words), ``source_size``,
-    ``target``, ``copies`` and ``taken`` (``copies * size``).  Words are runs of
+    ``target``, ``copies`` and ``taken`` (``copies * size``), then the columns
+    ``carry`` of the input, whose names must differ from these.  Words are runs of
     characters other than ASCII white space.
 
     Null and empty texts have size 0 and are never taken.  Null is a source of
@@ -84,15 +86,15 @@ def mix_sources(docs: DataFrame, weights: list[float] = (3, 1, 2), total: float
     sizes = settled(docs.select(
         F.col(id_col).cast("long").alias("id"), F.col(source_col).alias("source"),
         F.coalesce(F.regexp_count(text_col, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size"),
-        F.xxhash64(F.lit(seed), id_col, text_col).alias("draw")))
+        F.xxhash64(F.lit(seed), id_col, text_col).alias("draw"), *carry))
     targets = source_targets(sizes, list(weights), total, most).withColumnRenamed("source", "_source")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     rows = (sizes.join(targets, F.col("source").eqNullSafe(F.col("_source")))
             .select("id", "source", "size", "draw", "source_size", "target",
-                    F.floor(rate).alias("whole"), (rate - F.floor(rate)).alias("chance")))
+                    F.floor(rate).alias("whole"), (rate - F.floor(rate)).alias("chance"), *carry))
     u = (F.shiftrightunsigned("draw", 11) + F.lit(0.5)) / F.lit(float(2**53))
     rank = u / (1 - u) * (1 - F.col("chance")) / F.greatest("chance", F.lit(1e-12))
     rows = _drawn(rows.withColumn("rank", rank).withColumn("u", u))
     copies = F.when(F.col("size") > 0, F.col("whole") + F.col("extra").cast("long")).otherwise(0)
     return rows.select(F.col("id").alias(id_col), "source", "size", "source_size", "target",
-                         copies.alias("copies"), (copies * F.col("size")).alias("taken"))
+                         copies.alias("copies"), (copies * F.col("size")).alias("taken"), *carry)

@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from fleetzones.llm import fingerprints as fp
 from fleetzones.llm.main_text import extract_text, fit_weights, labelled_region, main_texts, tokens
 from fleetzones.llm.near_duplicates import near_duplicates
@@ -286,3 +287,15 @@ def test_mix_goes_on_behind_a_document_that_is_too_long(spark):
         rows = mix_sources(docs, total=0.4, seed=seed).collect()
         taken = sum(r.taken for r in rows)
         assert abs(taken - rows[0].target) <= 5 or any(r.taken == 400 for r in rows)
+
+
+def test_stages_handle_rows_without_an_id_and_repeated_ids(spark):
+    rng = random.Random(3)
+    texts = [" ".join(words(rng, 30)) for _ in range(4)]
+    rows = [(1, texts[0]), (1, texts[0]), (1, texts[0]), (None, texts[1]), (None, texts[2]), (2, texts[3])]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in rows], "doc_id long, text string, source string")
+    once = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert Counter((r.doc_id, r.text) for r in once.collect()) == Counter(set(rows))
+    # every document at least once and three of the six twice
+    mixed = Counter((r.doc_id, r.text) for r in corpus_pipeline.mix(spark, docs, "").collect())
+    assert sum(mixed.values()) == 9 and set(mixed) == set(rows) and 3 <= mixed[rows[0]] <= 6
