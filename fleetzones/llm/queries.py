@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fleetzones.llm.benchmark_overlap import benchmark_overlap
 from fleetzones.llm.fingerprints import compare_with_next
 from fleetzones.llm.main_text import main_texts
 from fleetzones.llm.near_duplicates import near_duplicates
@@ -12,6 +14,7 @@ from fleetzones.llm.packing import pack_documents
 from fleetzones.llm.pareto_mix import mix_sources
 from fleetzones.llm.quality import score_quality
 from fleetzones.llm.repeated_passages import kept_digests
+from fleetzones.llm.source_divergence import source_divergence
 from fleetzones.llm.token_counts import count_tokens
 from fleetzones.llm.toxicity import score_toxicity
 
@@ -69,3 +72,16 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document."""
     return score_quality(_read(spark, data_dir, "documents"), _read(spark, data_dir, "labels"))
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and by which terms."""
+    return source_divergence(_read(spark, data_dir, "documents"), least_docs=10, top=10)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in passages of benchmark items, and of which."""
+    found = benchmark_overlap(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"), window=10)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
