@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetzones.llm.benchmark_overlap import benchmark_overlap
+from fleetzones.llm.collocations import collocations
 from fleetzones.llm.fingerprints import compare_with_next
 from fleetzones.llm.main_text import main_texts
 from fleetzones.llm.near_duplicates import near_duplicates
@@ -85,3 +86,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language that hold together best."""
+    return collocations(_read(spark, data_dir, "documents"), least=30, absorbed=80, top=2000)

@@ -40,15 +40,18 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes in each span of ``data``."""
+    up, down = _power_tables(len(data) + 1)
+    total = np.concatenate(([np.uint64(0)], np.cumsum(_VALUE[data] * up[:len(data)], dtype=np.uint64)))
+    return mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64))
+
+
 def _block_hashes(data: np.ndarray) -> np.ndarray:
     space = _IS_SPACE[data]
     edge = np.flatnonzero(np.diff(np.concatenate(([True], space, [True]))))
     start, end = edge[::2], edge[1::2]
-    if not len(start):
-        return np.empty(0, np.uint64)
-    up, down = _power_tables(len(data) + 1)
-    total = np.concatenate(([np.uint64(0)], np.cumsum(_VALUE[data] * up[:len(data)], dtype=np.uint64)))
-    return mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64))
+    return span_hashes(data, start, end) if len(start) else np.empty(0, np.uint64)
 
 
 def word_hashes(text: bytes | None) -> np.ndarray:
