@@ -129,15 +129,14 @@ def phrase_counts(texts: DataFrame, least: int) -> DataFrame:
     words that occurs at least ``least`` times, and of all single words."""
     shared = texts.sparkSession.sparkContext.broadcast(_frequent_pairs(texts, least))
     keys = ["lang", "phrase", "words"]
-    level = written(texts.mapInArrow(_count_edges(shared), "lang string, phrase string, words int, n long")
-                    .groupBy(*keys).agg(F.sum("n").alias("n")))
-    counts = level.where((F.col("words") == LONGEST) & (F.col("n") >= least))
-    for words in range(LONGEST - 1, 0, -1):
-        # a node's count: the edges that leave it and the runs that end in it
-        level = (level.select("lang", _part("phrase", 0, words).alias("phrase"), F.least("words", F.lit(words)).alias("words"), "n")
-                 .groupBy(*keys).agg(F.sum("n").alias("n")))
-        counts = counts.union(level.where((F.col("words") == words) & ((F.col("n") >= least) | F.lit(words == 1))))
-    return written(counts)
+    edges = (texts.mapInArrow(_count_edges(shared), "lang string, phrase string, words int, n long")
+             .groupBy(*keys).agg(F.sum("n").alias("n")))
+    # a node's count: all edges that leave it and the runs that end in it
+    nodes = F.array(F.struct("phrase", "words"), *(
+        F.when(F.col("words") > k, F.struct(_part("phrase", 0, k).alias("phrase"), F.lit(k).alias("words"))) for k in range(1, LONGEST)))
+    counts = (edges.select("lang", "n", F.explode(nodes).alias("node")).where("node is not null")
+              .select("lang", "node.*", "n").groupBy(*keys).agg(F.sum("n").alias("n")))
+    return written(counts.where((F.col("n") >= least) | (F.col("words") == 1)))
 
 
 def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", least: int = 30,
