@@ -31,7 +31,7 @@ LONGEST = 4
 #: Bits of the bitmap of pairs, and how many of them Spark gathers in one value.
 BITS, CHUNK = 1 << 27, 1 << 15
 #: Bytes of text whose runs are counted together.
-BLOCK = 1 << 22
+BLOCK = 1 << 20
 #: Scores are whole numbers of this part.
 PARTS = 2_000_000
 
