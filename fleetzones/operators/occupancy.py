@@ -212,11 +212,23 @@ def run_counts(pings: DataFrame, zones: DataFrame, start, end,
 
 # ---------------------------------------------------------------- per window
 
-def _windows(pings: DataFrame, minutes: int) -> DataFrame:
+def windows_of(pings: DataFrame, minutes: int) -> DataFrame:
+    """The windows that hold a ping."""
     return (pings.where(F.col("pos_time").isNotNull())
             .select(window_floor("pos_time", minutes).alias("window_start")).distinct())
 
 
+def whole_windows(range_start, range_end, minutes: int) -> tuple[datetime, datetime]:
+    """The bounds of a range that consists of whole windows."""
+    start, end = to_instant(range_start), to_instant(range_end)
+    step = int(minutes) * 60
+    if not start < end:
+        raise ValueError("range_start must be before range_end")
+    if int(start.timestamp()) % step or int(end.timestamp()) % step:
+        raise ValueError("range bounds must fall on window boundaries")
+    return start, end
+
+
 def dwell_minutes(pings: DataFrame, zones: DataFrame, minutes: int = defaults.WINDOW_MINUTES,
                   stay_minutes: float = 10, params: OccupancyParams | None = None) -> DataFrame:
     """How long each counted vehicle was seen in an area, per window: the time
@@ -242,14 +254,22 @@ def occupancy_by_window(pings: DataFrame, zones: DataFrame,
     output's own size: windows grow with the time span, zones are few).
     """
     p = params or OccupancyParams()
-    timed = pings.where(F.col("pos_time").isNotNull()).withColumn(
-        "window_start", window_floor("pos_time", minutes))
-    counted = _occupancy_stats(timed, zones, p, ("window_start", "bh", "kind"))
+    return window_tables(counted_by_window(pings, zones, minutes, p), windows_of(pings, minutes), zones, minutes, p)
+
+
+def counted_by_window(pings: DataFrame, zones: DataFrame, minutes: int, params: OccupancyParams) -> DataFrame:
+    """The vehicles that count for a zone in each window, with their latest positions."""
+    timed = pings.where(F.col("pos_time").isNotNull()).withColumn("window_start", window_floor("pos_time", minutes))
+    return _occupancy_stats(timed, zones, params, ("window_start", "bh", "kind"))
+
+
+def window_tables(counted: DataFrame, windows: DataFrame, zones: DataFrame, minutes: int,
+                  params: OccupancyParams) -> Occupancy:
+    """Summary (each of the windows by every zone) and detail rows of the counted vehicles."""
     counts = counted.groupBy("window_start", "bh").agg(F.count(F.lit(1)).alias("_q"))
-    catalog = zone_profile(zones, p.area_label).select("bh", "id_bh")
-    grid = _windows(pings, minutes).crossJoin(maybe_broadcast(catalog))
+    catalog = zone_profile(zones, params.area_label).select("bh", "id_bh")
     we = F.col("window_start") + F.make_dt_interval(mins=F.lit(int(minutes)))
-    summary = (grid.join(counts, ["window_start", "bh"], "left")
+    summary = (windows.crossJoin(maybe_broadcast(catalog)).join(counts, ["window_start", "bh"], "left")
                .select("window_start", we.alias("window_end"), "bh", "id_bh",
                        F.coalesce("_q", F.lit(0)).cast("int").alias("aggregated_quantity")))
     detail = latest_rows(counted, keys=("window_start", "bh")).select(
@@ -274,6 +294,6 @@ def approx_occupancy_by_window(pings: DataFrame, zones: DataFrame,
            .groupBy("window_start", "bh")
            .agg(F.approx_count_distinct(F.struct("carno"), rsd).alias("_q")))
     catalog = zone_profile(zones, p.area_label).select("bh")
-    grid = _windows(pings, minutes).crossJoin(maybe_broadcast(catalog))
+    grid = windows_of(pings, minutes).crossJoin(maybe_broadcast(catalog))
     return (grid.join(est, ["window_start", "bh"], "left")
             .select("window_start", "bh", F.coalesce("_q", F.lit(0)).cast("long").alias("approx_quantity")))

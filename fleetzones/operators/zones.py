@@ -23,9 +23,9 @@ def _usable() -> "F.Column":
 def zone_number(bh) -> "F.Column":
     """The zone key read as a base-10 integer; a non-integer key fails the job."""
     c = F.col(bh) if isinstance(bh, str) else bh
-    return F.when(c.rlike(r"^[0-9]+$"), c.try_cast("long")).otherwise(
-        F.raise_error(F.concat(F.lit("zone key is not an integer: "), F.coalesce(c, F.lit("null"))))
-    ).cast("long")
+    number = F.when(c.rlike(r"\A[+-]?[0-9]+\z"), c.try_cast("long"))
+    failure = F.raise_error(F.concat(F.lit("zone key is not an integer: "), F.coalesce(c, F.lit("null"))))
+    return F.when(number.isNotNull(), number).otherwise(failure.cast("long"))
 
 
 def zone_profile(zones: DataFrame, area_label: str = defaults.AREA_LABEL) -> DataFrame:

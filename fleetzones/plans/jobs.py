@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
@@ -17,8 +16,6 @@ from fleetzones import defaults
 from fleetzones.functions import as_timestamp, detail_key, summary_key
 from fleetzones.operators import occupancy as occ
 from fleetzones.operators import quality
-from fleetzones.operators.sizing import maybe_broadcast
-from fleetzones.operators.zones import zone_profile
 from fleetzones.plans import sinks
 from fleetzones.sources.schemas import DETAIL_SCHEMA, SUMMARY_TABLE_SCHEMA
 
@@ -49,16 +46,12 @@ def run_occupancy(spark: SparkSession, pings: DataFrame, zones: DataFrame, start
     skipping ids already stored.  Returns the window's summary rows."""
     s, e = occ.check_window(start, end)
     result = occ.zone_occupancy(pings, zones, s, e, as_of, params)
-    summary = result.summary.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        sinks.append_rows(spark, sinks.summary_rows_for_table(summary), summary_path,
-                          SUMMARY_TABLE_SCHEMA, partition_by="window_start")
-        sinks.append_rows(spark, result.detail.select(*[f.name for f in DETAIL_TABLE_SCHEMA.fields]),
-                          detail_path, DETAIL_TABLE_SCHEMA, partition_by="window_start")
-        return spark.read.schema(SUMMARY_TABLE_SCHEMA).parquet(summary_path).where(
-            F.col("window_start") == as_timestamp(s)).where(F.col("window_end") == as_timestamp(e))
-    finally:
-        summary.unpersist()
+    summary = sinks.stage_table(spark, result.summary, "run-summary")
+    sinks.append_rows(spark, sinks.summary_rows_for_table(summary), summary_path,
+                      SUMMARY_TABLE_SCHEMA, partition_by="window_start")
+    sinks.append_rows(spark, result.detail.select(*[f.name for f in DETAIL_TABLE_SCHEMA.fields]),
+                      detail_path, DETAIL_TABLE_SCHEMA, partition_by="window_start")
+    return summary
 
 
 def occupancy_last_window(spark: SparkSession, pings: DataFrame, zones: DataFrame,
@@ -78,25 +71,12 @@ def backfill_rows(pings: DataFrame, zones: DataFrame, range_start, range_end,
                   params: occ.OccupancyParams | None = None) -> occ.Occupancy:
     """Summary and detail of every window inside [range_start, range_end),
     windows without pings included (every zone 0)."""
-    rs, re_ = occ.to_instant(range_start), occ.to_instant(range_end)
-    step = int(minutes) * 60
-    if not rs < re_:
-        raise ValueError("range_start must be before range_end")
-    if int(rs.timestamp()) % step or int(re_.timestamp()) % step:
-        raise ValueError("range bounds must fall on window boundaries")
+    rs, re_ = occ.whole_windows(range_start, range_end, minutes)
     p = params or occ.OccupancyParams()
     inside = pings.where((F.col("pos_time") >= as_timestamp(rs)) & (F.col("pos_time") < as_timestamp(re_)))
-    by_window = occ.occupancy_by_window(inside, zones, minutes, p)
-    spark = pings.sparkSession
-    windows = spark.range(int(rs.timestamp()), int(re_.timestamp()), step).select(
+    windows = pings.sparkSession.range(int(rs.timestamp()), int(re_.timestamp()), int(minutes) * 60).select(
         F.timestamp_seconds("id").alias("window_start"))
-    catalog = zone_profile(zones, p.area_label).select("bh", "id_bh")
-    counts = by_window.summary.select("window_start", "bh", F.col("aggregated_quantity").alias("_q"))
-    we = F.col("window_start") + F.make_dt_interval(mins=F.lit(int(minutes)))
-    summary = (windows.crossJoin(maybe_broadcast(catalog)).join(counts, ["window_start", "bh"], "left")
-               .select("window_start", we.alias("window_end"), "bh", "id_bh",
-                       F.coalesce("_q", F.lit(0)).cast("int").alias("aggregated_quantity")))
-    return occ.Occupancy(summary, by_window.detail, by_window.stats)
+    return occ.window_tables(occ.counted_by_window(inside, zones, minutes, p), windows, zones, minutes, p)
 
 
 def backfill(spark: SparkSession, pings: DataFrame, zones: DataFrame, range_start, range_end,

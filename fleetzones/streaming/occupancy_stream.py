@@ -2,8 +2,9 @@
 
 Each micro-batch is reduced to partial aggregates per (window, zone, kind,
 plate, time): ping count and distinct positions.  The partials are written
-to a folder keyed by the micro-batch id, so a batch replayed after a failure
-replaces its own output instead of adding to it.  A window is emitted once it
+to folders keyed by window and micro-batch id, so a batch replayed after a failure
+replaces its own output instead of adding to it, and a window is finished without
+reading any other.  A small table tells which windows each batch held.  A window is emitted once it
 is closed: when the latest in-span event time seen, minus the allowed
 lateness, has passed its end, or when the caller closes the span after the
 input is complete.  Emission finishes the counts from the partials of that
@@ -28,8 +29,6 @@ from pyspark.sql import functions as F
 from fleetzones import defaults
 from fleetzones.functions import as_timestamp, window_floor
 from fleetzones.operators import occupancy as occ
-from fleetzones.operators.sizing import maybe_broadcast
-from fleetzones.operators.zones import zone_profile
 from fleetzones.plans.sinks import _exists, replace_partitions
 from fleetzones.sources.feeds import feed_pings
 from fleetzones.sources.schemas import FEED_SCHEMA
@@ -50,8 +49,10 @@ def stream_feeds(spark: SparkSession, main_path: str, second_path: str,
     return feed_pings(read(main_path), MAIN_FEED).unionByName(feed_pings(read(second_path), SECOND_FEED))
 
 
-PARTIALS_SCHEMA = ("window_start timestamp, bh string, kind string, carno string, pos_time timestamp, n long, "
-                   "positions array<struct<pos_lat: double, pos_lon: double>>, batch int")
+# windows are named by their start in epoch seconds, whatever the session's time zone
+PARTIALS_SCHEMA = ("bh string, kind string, carno string, pos_time timestamp, n long, "
+                   "positions array<struct<pos_lat: double, pos_lon: double>>, window long, batch long")
+PROGRESS_SCHEMA = "window_start timestamp, latest timestamp, batch long"
 
 
 @dataclass
@@ -67,6 +68,10 @@ class StreamLayout:
     def partials(self):
         return os.path.join(self.root, "partials")
 
+    @property
+    def progress(self):
+        return os.path.join(self.root, "progress")
+
     @property
     def ledger(self):
         return os.path.join(self.root, "emitted")
@@ -104,83 +109,61 @@ class OccupancyStream:
         self.layout = StreamLayout(root)
 
     # ---------------------------------------------------------- micro-batch
-    def _partials(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         inside = batch.where(F.col("pos_time").isNotNull()
                              & (F.col("pos_time") >= as_timestamp(self.span_start))
                              & (F.col("pos_time") < as_timestamp(self.span_end)))
         timed = inside.select(window_floor("pos_time", self.minutes).alias("window_start"),
                               "carno", "pos_time", "pos_lat", "pos_lon")
-        m = occ.match_zones(timed, self.zones, self.params)
-        per_time = m.groupBy("window_start", "bh", "kind", "carno", "pos_time").agg(
-            F.count(F.lit(1)).alias("n"),
-            F.collect_set(F.struct("pos_lat", "pos_lon")).alias("positions"))
-        seen = inside.select(window_floor("pos_time", self.minutes).alias("window_start")).distinct()
-        marks = seen.select("window_start", F.lit(None).cast("string").alias("bh"),
-                            F.lit("window").alias("kind"), F.lit(None).cast("string").alias("carno"),
-                            F.col("window_start").alias("pos_time"), F.lit(0).cast("long").alias("n"),
-                            F.array().cast(per_time.schema["positions"].dataType).alias("positions"))
-        return per_time.unionByName(marks).withColumn("batch", F.lit(int(batch_id)))
-
-    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        partials = self._partials(batch, batch_id)
-        replace_partitions(partials, self.layout.partials, "batch")
+        partials = occ.match_zones(timed, self.zones, self.params).groupBy(
+            "window_start", "bh", "kind", "carno", "pos_time").agg(
+            F.count(F.lit(1)).alias("n"), F.collect_set(F.struct("pos_lat", "pos_lon")).alias("positions"))
+        this = F.lit(int(batch_id)).alias("batch")
+        replace_partitions(partials.select("*", F.unix_seconds("window_start").alias("window"), this).drop("window_start"),
+                           self.layout.partials, ["window", "batch"])
+        # last, since only windows listed here are emitted
+        replace_partitions(timed.groupBy("window_start").agg(F.max("pos_time").alias("latest")).select("*", this),
+                           self.layout.progress, "batch")
         self.emit_closed()
 
     # ------------------------------------------------------------- emission
-    def _stored_partials(self) -> DataFrame | None:
-        if not _exists(self.spark, self.layout.partials):
-            return None
-        return self.spark.read.schema(PARTIALS_SCHEMA).parquet(self.layout.partials)
-
-    def _emitted(self) -> DataFrame | None:
-        if not _exists(self.spark, self.layout.ledger):
-            return None
-        return self.spark.read.schema("window_start timestamp").parquet(self.layout.ledger)
+    def _read(self, path: str, schema: str) -> DataFrame:
+        """What is stored at ``path``; nothing before the first row is."""
+        if not _exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
 
     def emit_closed(self, through: datetime | None = None) -> None:
         """Emit every window closed by the watermark (or ending by ``through``)
         that the ledger does not hold yet."""
-        parts = self._stored_partials()
-        if parts is None:
-            return
-        windows = parts.where(F.col("kind") == "window").select("window_start").distinct()
+        seen = self._read(self.layout.progress, PROGRESS_SCHEMA)
         if through is not None:
             limit = as_timestamp(occ.to_instant(through))
         else:
-            latest = parts.agg(F.max("pos_time").alias("t")).first()["t"]
+            latest = seen.agg(F.max("latest").alias("t")).first()["t"]
             if latest is None:
                 return
             limit = as_timestamp(latest) - F.make_dt_interval(mins=F.lit(self.lateness))
         end = F.col("window_start") + F.make_dt_interval(mins=F.lit(self.minutes))
         # a window that begins before the span has only part of its pings here
-        closed = windows.where((end <= limit) & (F.col("window_start") >= as_timestamp(self.span_start)))
-        done = self._emitted()
-        if done is not None:
-            closed = closed.join(done.select("window_start"), "window_start", "left_anti")
-        todo = [r["window_start"] for r in closed.collect()]
-        if not todo:
-            return
-        self._emit(parts, todo)
-
-    def _emit(self, parts: DataFrame, windows: list) -> None:
+        closed = seen.select("window_start").distinct().where((end <= limit) & (F.col("window_start") >= as_timestamp(self.span_start)))
+        done = self._read(self.layout.ledger, "window_start timestamp")
+        # one row per window of the span at most
+        todo = closed.join(done, "window_start", "left_anti").select("window_start", F.unix_seconds("window_start").alias("s")).collect()
+        if todo:
+            self._emit([r["window_start"] for r in todo], [r["s"] for r in todo])
+
+    def _emit(self, windows: list, seconds: list[int]) -> None:
         chosen = self.spark.createDataFrame([(w,) for w in windows], "window_start timestamp")
-        rows = parts.join(F.broadcast(chosen), "window_start").where(F.col("kind") != "window")
-        per_time = rows.groupBy("window_start", "bh", "kind", "carno", "pos_time").agg(
+        rows = self._read(self.layout.partials, PARTIALS_SCHEMA).where(F.col("window").isin(seconds))
+        per_time = rows.groupBy(F.timestamp_seconds("window").alias("window_start"), "bh", "kind", "carno", "pos_time").agg(
             F.sum("n").alias("n"),
             F.array_distinct(F.flatten(F.collect_list("positions"))).alias("positions"))
-        stats = occ.finish_stats(per_time, ("window_start", "bh", "kind"))
-        counted = occ.counted_vehicles(stats, self.params.threshold)
-        counts = counted.groupBy("window_start", "bh").agg(F.count(F.lit(1)).alias("_q"))
-        catalog = zone_profile(self.zones, self.params.area_label).select("bh", "id_bh")
-        we = F.col("window_start") + F.make_dt_interval(mins=F.lit(self.minutes))
-        summary = (chosen.crossJoin(maybe_broadcast(catalog)).join(counts, ["window_start", "bh"], "left")
-                   .select("window_start", we.alias("window_end"), "bh", "id_bh",
-                           F.coalesce("_q", F.lit(0)).cast("int").alias("aggregated_quantity")))
-        detail = occ.latest_rows(counted, keys=("window_start", "bh")).select(
-            "window_start", we.alias("window_end"), "bh", "carno", "pos_time", "pos_lat", "pos_lon")
-        replace_partitions(summary, self.layout.summary, "window_start")
-        replace_partitions(detail, self.layout.detail, "window_start")
-        alerts = summary.where(F.col("aggregated_quantity") >= self.alert_limit).select(
+        counted = occ.counted_vehicles(occ.finish_stats(per_time, ("window_start", "bh", "kind")), self.params.threshold)
+        result = occ.window_tables(counted, chosen, self.zones, self.minutes, self.params)
+        replace_partitions(result.summary, self.layout.summary, "window_start")
+        replace_partitions(result.detail, self.layout.detail, "window_start")
+        alerts = result.summary.where(F.col("aggregated_quantity") >= self.alert_limit).select(
             "window_start", "bh", "aggregated_quantity")
         replace_partitions(alerts, self.layout.alerts, "window_start")
         chosen.write.mode("append").parquet(self.layout.ledger)
@@ -202,21 +185,14 @@ class OccupancyStream:
         self.emit_closed(through=self.span_end)
 
     def read_summary(self) -> DataFrame:
-        return self.spark.read.schema(
-            "bh string, id_bh bigint, aggregated_quantity int, window_end timestamp, window_start timestamp"
-        ).parquet(self.layout.summary).select(
-            "window_start", "window_end", "bh", "id_bh", "aggregated_quantity")
+        return self._read(self.layout.summary, "bh string, id_bh bigint, aggregated_quantity int, window_end timestamp, "
+                          "window_start timestamp").select("window_start", "window_end", "bh", "id_bh", "aggregated_quantity")
 
     def read_detail(self) -> DataFrame:
-        return self.spark.read.schema(
-            "bh string, carno string, pos_time timestamp, pos_lat double, pos_lon double, "
-            "window_end timestamp, window_start timestamp").parquet(self.layout.detail).select(
+        return self._read(self.layout.detail, "bh string, carno string, pos_time timestamp, pos_lat double, pos_lon double, "
+                          "window_end timestamp, window_start timestamp").select(
             "window_start", "window_end", "bh", "carno", "pos_time", "pos_lat", "pos_lon")
 
     def read_alerts(self) -> DataFrame:
-        if not _exists(self.spark, self.layout.alerts):
-            return self.spark.createDataFrame(
-                [], "window_start timestamp, bh string, aggregated_quantity int")
-        return self.spark.read.schema(
-            "bh string, aggregated_quantity int, window_start timestamp").parquet(self.layout.alerts).select(
+        return self._read(self.layout.alerts, "bh string, aggregated_quantity int, window_start timestamp").select(
             "window_start", "bh", "aggregated_quantity")

@@ -141,3 +141,13 @@ def test_backfill_keeps_other_windows_and_rows_without_one(spark, inputs):
     jobs.backfill(spark, pings.limit(0), zones, begin, end, s, d, as_of=END)
     assert set(summary) <= set(_table(spark, s, SUMMARY_TABLE_SCHEMA))
     assert _table(spark, d, jobs.DETAIL_TABLE_SCHEMA) == detail
+
+
+def test_last_window_returns_the_planned_rows_when_it_writes(spark, inputs):
+    pings, zones, _ = inputs
+    root = tempfile.mkdtemp(prefix="fz-test-")
+    planned = jobs.occupancy_last_window(spark, pings, zones, START, END, END)
+    stored = jobs.occupancy_last_window(spark, pings, zones, START, END, END,
+                                        summary_path=f"{root}/summary", detail_path=f"{root}/detail")
+    assert stored.dtypes == planned.dtypes
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, planned.collect()))

@@ -81,3 +81,10 @@ def test_ingest_and_live_positions_streams(spark, staged):
     want = vehicles.vehicle_last_position(pings_union(*raw), SPAN[1])
     ok, why = same_rows(rows_of_spark(live.read()), rows_of_spark(want))
     assert ok, why
+
+
+def test_span_without_pings_gives_empty_tables(spark, staged):
+    src, _, folders = staged
+    job = OccupancyStream(spark, read_zones(spark, src), datetime(2020, 1, 1), datetime(2020, 1, 2), tempfile.mkdtemp(prefix="fz-occ-"))
+    job.run_to_end(stream_feeds(spark, folders["taxigps"][1] + "/*", folders["k_h_taxigps"][1] + "/*"))
+    assert [t.count() for t in (job.read_summary(), job.read_detail(), job.read_alerts())] == [0, 0, 0]
