@@ -13,10 +13,19 @@ def held_out(id_col: str, parts: int, part: int) -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % parts == part, F.lit(False))
 
 
-def sample_of(labels: DataFrame, most: int) -> DataFrame:
-    """At most ``most`` rows ``id``, ``label``, always the same ones, in no
-    relation to their ids' order."""
-    return labels.orderBy(F.xxhash64("id"), "id").limit(most)
+def sample_by_label(labels: DataFrame, most: int) -> tuple[DataFrame, dict[int, int], dict[int, int]]:
+    """Up to ``most`` rows ``id``, ``label`` of each label, always the same ones, in no
+    relation to their ids' order; how many of each these are; and how many there were.
+
+    However rare a label is, its rows are taken first."""
+    there = {r.label: r.n for r in labels.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    parts = [labels.where(F.col("label") == x).orderBy(F.xxhash64("id"), "id").limit(most) for x in (0, 1)]
+    return parts[0].union(parts[1]), {x: min(n, most) for x, n in there.items()}, there
+
+
+def prior_shift(taken: dict[int, int], there: dict[int, int]) -> float:
+    """What turns log odds learnt from a sample by label into those of all rows."""
+    return float(np.log(there[1] / there[0]) - np.log(taken[1] / taken[0]))
 
 
 def usable_labels(labels: DataFrame, id_col: str, label_col: str, parts: int, part: int) -> DataFrame:

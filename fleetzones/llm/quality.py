@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetzones.llm.labelled import fit_logistic, held_out, sample_of, usable_labels
+from fleetzones.llm.labelled import fit_logistic, held_out, prior_shift, sample_by_label, usable_labels
 from fleetzones.llm.shingles import word_hashes
 
 WIDTH = 6
@@ -115,16 +115,25 @@ class ByteNetwork:
 def fit_network(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 label_col: str = "quality", parts: int = 5, part: int = 0, most: int = 3000,
                 longest: int = 20_000) -> ByteNetwork | None:
-    """Fit a network on at most ``most`` labelled texts of at most ``longest``
-    bytes, none of them held out; None without labels of both kinds."""
+    """Fit a network on at most ``most`` labelled texts, none of them held out;
+    None without labels of both kinds.  Half of them are of either label, as far as there
+    are enough.  A text of more than ``longest`` bytes is learnt from four parts of it,
+    spread evenly, which have that many bytes together."""
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    chosen = F.broadcast(sample_of(usable_labels(labels, id_col, label_col, parts, part), most))  # at most `most` rows
-    sample = texts.where(F.length("text") <= longest).join(chosen, "id").select("id", "text", "label").toArrow().sort_by("id")
+    chosen, taken, there = sample_by_label(usable_labels(labels, id_col, label_col, parts, part), most // 2)
+    if len(taken) < 2:
+        return None
+    size = longest // 4
+    spread = F.expr("concat(" + ", ".join(
+        f"substring(text, cast(1 + {i} * (length(text) - {size}) div 3 as int), {size})" for i in range(4)) + ")")
+    text = F.when(F.length("text") > longest, spread).otherwise(F.col("text")).alias("text")
+    sample = texts.join(F.broadcast(chosen), "id").select("id", text, "label").toArrow().sort_by("id")  # at most `most` rows
     known = sample["label"].to_pylist()
     if len(set(known)) < 2:
         return None
     network = ByteNetwork()
     network.fit(sample["text"].to_pylist(), known)
+    network.prior += prior_shift(taken, there)
     return network
 
 

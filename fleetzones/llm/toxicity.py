@@ -9,6 +9,7 @@ length-normalised log-likelihood ratio, over the whole and over its worst words.
 Letters are UTF-8 bytes and a word begins with a boundary, so spellings that only
 share a stem with known ones are recognised in any language.
 
+Labels come from a bounded number of texts, the backoff counts from all of them.
 Counts are exact and stay in Spark tables that grow with the texts.  Workers hold
 the n-grams of the commonest contexts; words with any other context are joined to
 the whole table, and their ratios back to the texts.
@@ -16,12 +17,14 @@ the whole table, and their ratios back to the texts.
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetzones.llm.labelled import fit_logistic, held_out, sample_of, usable_labels
+from fleetzones.llm.labelled import fit_logistic, held_out, prior_shift, sample_by_label, usable_labels
 from fleetzones.llm.store import settled
 
 #: Bytes in an n-gram: of the two models, then of the shared backoff.
@@ -50,7 +53,7 @@ def _grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_grams(batches):
-    """N-gram counts by class of a partition's words."""
+    """N-gram counts by class of a partition's words; those of a text without a label are 0."""
     words: dict[bytes, list[int]] = {}
 
     def counted():
@@ -65,7 +68,8 @@ def _count_grams(batches):
             for word in (text.as_py() or b"").lower().split():
                 if word not in words:
                     words[word] = [0, 0]
-                words[word][label] += 1
+                if label is not None:
+                    words[word][label] += 1
             if len(words) > REMEMBERED:
                 yield counted()
                 words.clear()
@@ -75,7 +79,7 @@ def _count_grams(batches):
 
 def fit_models(texts: DataFrame) -> DataFrame:
     """Log-likelihood ratio of toxic to ordinary for every n-gram in the rows of
-    ``text`` (binary), ``label``.
+    ``text`` (binary), ``label``.  Rows without a label only add to the backoff counts.
 
     Returns ``gram``, ``context`` (all but its last byte), ``times`` (sightings
     of the context), ``base`` (ratio of a byte never seen in that context) and
@@ -84,7 +88,8 @@ def fit_models(texts: DataFrame) -> DataFrame:
     """
     grams = settled(texts.mapInArrow(_count_grams, "gram long, ordinary long, toxic long")
                     .groupBy("gram").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")))
-    contexts = grams.groupBy(F.expr("shiftright(gram, 8)").alias("context")).agg(
+    known = grams.where("ordinary + toxic > 0")
+    contexts = known.groupBy(F.expr("shiftright(gram, 8)").alias("context")).agg(
         *(F.sum(c).alias(f"all_{c}") for c in ("ordinary", "toxic")),
         *(F.count(F.when(F.col(c) > 0, 1)).alias(f"kinds_{c}") for c in ("ordinary", "toxic")))
     types, shared = grams.select("gram"), []
@@ -100,13 +105,13 @@ def fit_models(texts: DataFrame) -> DataFrame:
         if chance is not None:
             types = types.withColumn("end", F.col("gram").bitwiseAND((1 << 8 * shorter) - 1)).join(chance, "end")
             lower = F.col("chance")
-        known = F.greatest(F.col("n") - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col("kinds") * lower
-        chance, shorter = types.select(F.col("gram").alias("end"), (known / F.col("total")).alias("chance")), order
-    rows = (grams.withColumn("context", F.expr("shiftright(gram, 8)")).join(contexts, "context")
+        seen = F.greatest(F.col("n") - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col("kinds") * lower
+        chance, shorter = types.select(F.col("gram").alias("end"), (seen / F.col("total")).alias("chance")), order
+    rows = (known.withColumn("context", F.expr("shiftright(gram, 8)")).join(contexts, "context")
             .withColumn("end", F.col("gram").bitwiseAND((1 << 8 * shorter) - 1)).join(chance, "end"))
 
-    def ratio(known):
-        return F.log(known("toxic") / (F.col("all_toxic") + TRUST)) - F.log(known("ordinary") / (F.col("all_ordinary") + TRUST))
+    def ratio(seen):
+        return F.log(seen("toxic") / (F.col("all_toxic") + TRUST)) - F.log(seen("ordinary") / (F.col("all_ordinary") + TRUST))
 
     def left(c):
         return DISCOUNT * F.col(f"kinds_{c}") + TRUST
@@ -179,10 +184,10 @@ def text_features(texts: DataFrame, model: DataFrame, listed: int = LISTED) -> D
     ratio for each byte, that of the worst word and the mean of the worst three;
     all 0 for a text without words."""
     common = _common(model, listed)
-    shared = texts.sparkSession.sparkContext.broadcast(common)
+    shared, key = texts.sparkSession.sparkContext.broadcast(common), uuid.uuid4().hex
 
     def measure(batches):
-        words = scores_of(shared)
+        words = scores_of(key, shared)
         for batch in batches:
             total, worst, rest = zip(*(words.read(t.as_py()) for t in batch.column(1))) if batch.num_rows else ((), (), ())
             size = [len(t.as_py() or b"") for t in batch.column(1)]
@@ -211,41 +216,50 @@ def text_features(texts: DataFrame, model: DataFrame, listed: int = LISTED) -> D
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    label_col: str = "toxic", parts: int = 3, part: int = 1, threshold: float = 0.7,
-                   calibrated_on: int = 4000) -> DataFrame:
+                   most: int = 200_000, calibrated_on: int = 4000) -> DataFrame:
     """Score every whole text for toxicity, from 0 to 1.
 
-    The language models learn from all labelled texts whose id is not held out
-    (``held_out``), except for a sample of at most ``calibrated_on`` of them and
-    a fifth at most, which turns likelihood ratios into probabilities.
+    The two models learn from at most ``most`` texts of either label whose id is not
+    held out (``held_out``), the backoff counts they share from all texts.  Of each label
+    up to half of ``calibrated_on`` texts, and a fifth at most, are set aside to turn
+    likelihood ratios into probabilities.  A label's only text serves for both.
 
     Returns per row ``id_col``, ``held_out``, ``score`` and ``predicted``
     (score at least ``threshold``).  Texts without words get the score of
     a text that speaks neither way.  Without labels of both kinds the score is 0.
     """
-    spark = docs.sparkSession
-    usable = settled(usable_labels(labels, id_col, label_col, parts, part))
+    usable, there, all_labels = sample_by_label(usable_labels(labels, id_col, label_col, parts, part), most)
+    usable = settled(usable)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    scale = sample_of(usable, min(calibrated_on, usable.count() // 5))
-    held = F.broadcast(scale.select("id"))  # at most calibrated_on rows
-    model = fit_models(texts.join(usable.join(held, "id", "left_anti"), "id").select("text", "label"))
+    if len(there) < 2:
+        return _scored(texts.select("id", F.lit(0.0).alias("score")), id_col, parts, part, threshold)
+    aside = [sample_by_label(usable.where(F.col("label") == x), max(1, min(calibrated_on // 2, n // 5)))[0] for x, n in there.items()]
+    scale = settled(aside[0].union(aside[1]))
+    only = [x for x, n in there.items() if n == 1]
+    learnt = usable.join(F.broadcast(scale.where(~F.col("label").isin(only)).select("id")), "id", "left_anti")
+    # at most `most` rows of either label, so texts stay where they are
+    model = fit_models(texts.join(F.broadcast(learnt), "id", "left").select("text", "label"))
     measured = settled(text_features(texts, model))
     known = measured.join(F.broadcast(scale), "id").select("label", "features").toArrow()
     y = known["label"].to_numpy()
-    score = F.lit(0.0)
-    if len(set(y.tolist())) == 2:
-        *weights, start = fit_logistic(np.array(known["features"].to_pylist()), y).tolist()
-        score = 1 / (1 + F.exp(-sum((F.get("features", F.lit(i)) * w for i, w in enumerate(weights)), F.lit(start))))
-    return (measured.withColumn("score", score)
-            .select(F.col("id").alias(id_col), held_out("id", parts, part).alias("held_out"), "score",
-                    (F.col("score") >= threshold).cast("int").alias("predicted")))
+    if len(set(y.tolist())) < 2:
+        return _scored(measured.select("id", F.lit(0.0).alias("score")), id_col, parts, part, threshold)
+    *weights, start = fit_logistic(np.array(known["features"].to_pylist()), y).tolist()
+    start += prior_shift({1: int(y.sum()), 0: int(len(y) - y.sum())}, all_labels)
+    score = 1 / (1 + F.exp(-sum((F.get("features", F.lit(i)) * w for i, w in enumerate(weights)), F.lit(start))))
+    return _scored(measured.select("id", score.alias("score")), id_col, parts, part, threshold)
+
+
+def _scored(scores: DataFrame, id_col: str, parts: int, part: int, threshold: float) -> DataFrame:
+    return scores.select(F.col("id").alias(id_col), held_out("id", parts, part).alias("held_out"), "score",
+                         (F.col("score") >= threshold).cast("int").alias("predicted"))
 
 
-_scores: dict[int, WordScores] = {}
+_scores: dict[str, WordScores] = {}
 
 
-def scores_of(shared) -> WordScores:
-    """The worker's word scores for a broadcast model, made on first use."""
-    key = id(shared.value)
+def scores_of(key: str, shared) -> WordScores:
+    """The worker's word scores for the broadcast model named ``key``, made on first use."""
     if key not in _scores:
         _scores.clear()
         _scores[key] = WordScores(*shared.value)

@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from fleetzones.llm import fingerprints as fp
@@ -299,3 +300,25 @@ def test_stages_handle_rows_without_an_id_and_repeated_ids(spark):
     # every document at least once and three of the six twice
     mixed = Counter((r.doc_id, r.text) for r in corpus_pipeline.mix(spark, docs, "").collect())
     assert sum(mixed.values()) == 9 and set(mixed) == set(rows) and 3 <= mixed[rows[0]] <= 6
+
+
+def test_rare_labels_and_long_texts_are_learnt_from(spark):
+    # every third text is toxic in its words, but few are labelled; all are long; all made up
+    rng = random.Random(9)
+    rows = []
+    for i in range(240):
+        some = words(rng, 4500)
+        if i % 3 == 0:
+            some[::5] = ["vile%d" % rng.randrange(9)] * len(some[::5])
+        rows.append((i, " ".join(some), int(i % 3 == 0)))
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    assert min(len(r[1]) for r in rows) > 20_000
+    usable = [r for r in rows if zlib.crc32(str(r[0]).encode()) % 3 != 1]
+    toxic = [r for r in usable if r[2]][:6]
+    labels = spark.createDataFrame([(r[0], r[2], r[2]) for r in toxic + [r for r in usable if not r[2]]], "doc_id long, toxic int, quality int")
+    for score in (score_toxicity(docs, labels), score_quality(docs, labels)):
+        got = {r.doc_id: r.score for r in score.collect()}
+        assert min(got[r[0]] for r in rows if r[2]) > max(got[r[0]] for r in rows if not r[2])
+    one = labels.where(F.col("toxic") == 0).union(labels.where(F.col("toxic") == 1).limit(1))
+    got = {r.doc_id: r.score for r in score_toxicity(docs, one).collect()}
+    assert np.mean([got[r[0]] for r in rows if r[2]]) > np.mean([got[r[0]] for r in rows if not r[2]])
