@@ -37,3 +37,6 @@ GD_TOLERANCE = 0.001
 EXAMPLE_START = datetime(2026, 3, 2, 12, 0, 0, tzinfo=timezone.utc)
 EXAMPLE_END = datetime(2026, 3, 2, 12, 30, 0, tzinfo=timezone.utc)
 EXAMPLE_AS_OF = EXAMPLE_END
+
+# Features up to which gradient descent works from their moments (their number squared).
+GD_MOMENT_FEATURES = 256

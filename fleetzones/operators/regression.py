@@ -9,6 +9,9 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.stat import Summarizer
@@ -174,27 +177,88 @@ def feature_moments(rows: DataFrame, d: int) -> tuple[int, np.ndarray, np.ndarra
     return n, s[: d * d].reshape(d, d), s[d * d: d * d + d]
 
 
+def _descend(gradient, d: int, iterations: int, tol: float) -> tuple[np.ndarray, int]:
+    """Full-batch steps of 1/sqrt(i) against ``gradient(weights)``, stopping from step 2
+    once the update is below tol * max(|w|, 1).  Returns the weights and steps taken."""
+    w = np.zeros(d)
+    for i in range(1, iterations + 1):
+        new = w - gradient(w) / math.sqrt(i)
+        done = i >= 2 and np.linalg.norm(new - w) < tol * max(np.linalg.norm(new), 1.0)
+        w = new
+        if done:
+            break
+    return w, i
+
+
 def gradient_descent(rows: DataFrame, d: int, iterations: int = defaults.GD_ITERATIONS,
                      tol: float = defaults.GD_TOLERANCE):
-    """Full-batch gradient descent for least squares without intercept, step
-    1/sqrt(i), stopping from step 2 once the update is below tol * max(|w|, 1).
+    """Full-batch gradient descent for least squares without intercept.
 
     The full-batch gradient is (X'X w - X'y) / n, so one aggregate of the
     moments (d x d numbers) replaces a pass over the rows for every step.
-    Returns (weights, steps taken)."""
-    w = np.zeros(d)
+    Wide rows go to ``sparse_gradient_descent``.  Returns (weights, steps taken)."""
     n, xtx, xty = feature_moments(rows, d) if d else (0, None, None)
     if n == 0:
-        return w, 0
-    steps = 0
-    for i in range(1, iterations + 1):
-        new = w - (xtx @ w - xty) / n / math.sqrt(i)
-        steps = i
-        done = i >= 2 and np.linalg.norm(new - w) < tol * max(np.linalg.norm(new), 1.0)
-        w = new
-        if done:
-            break
-    return w, steps
+        return np.zeros(d), 0
+    return _descend(lambda w: (xtx @ w - xty) / n, d, iterations, tol)
+
+
+def _gradient_sums(shared):
+    """A task's sum of x (x . w - y) over its rows, for the features they have."""
+    def run(batches):
+        weights = shared.value
+        total = np.zeros(len(weights))
+        for batch in batches:
+            rows = batch.column(1)
+            at, owner = rows.flatten().to_numpy() - 1, pc.list_parent_indices(rows).to_numpy()
+            values = batch.column(2).flatten().to_numpy()
+            error = np.bincount(owner, values * weights[at], len(rows)) - batch.column(0).to_numpy()
+            total += np.bincount(at, values * error[owner], len(weights))
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], names=["feature", "total"])
+    return run
+
+
+def sparse_gradient_descent(rows: DataFrame, d: int, iterations: int = defaults.GD_ITERATIONS,
+                            tol: float = defaults.GD_TOLERANCE) -> tuple[np.ndarray, int]:
+    """The same descent over rows of ``label``, ``indices`` (from 1) and ``values``.
+
+    Each step is one distributed sum of the gradient, so memory grows with the number of
+    features and not with its square."""
+    spark = rows.sparkSession
+    rows = rows.select("label", "indices", "values").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n = rows.count()
+        if not n or not d:
+            return np.zeros(d), 0
+
+        def gradient(w: np.ndarray) -> np.ndarray:
+            shared = spark.sparkContext.broadcast(w)
+            sums = rows.mapInArrow(_gradient_sums(shared), "feature long, total double").groupBy("feature").agg(
+                F.sum("total").alias("total")).toArrow()
+            shared.unpersist()
+            g = np.zeros(d)
+            g[sums["feature"].to_numpy()] = sums["total"].to_numpy()
+            return g / n
+
+        return _descend(gradient, d, iterations, tol)
+    finally:
+        rows.unpersist()
+
+
+def predict_sparse(rows: DataFrame, weights: np.ndarray) -> DataFrame:
+    """Sparse rows with ``prediction``, w . x, by one lookup for each of their values."""
+    spark = rows.sparkSession
+    shared = spark.sparkContext.broadcast(weights)
+
+    def run(batches):
+        for batch in batches:
+            lists = batch.column(batch.schema.get_field_index("indices"))
+            values = batch.column(batch.schema.get_field_index("values")).flatten().to_numpy()
+            dot = np.bincount(pc.list_parent_indices(lists).to_numpy(), values * shared.value[lists.flatten().to_numpy() - 1], len(lists))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(dot, pa.float64())], names=[*batch.schema.names, "prediction"])
+
+    return rows.mapInArrow(run, StructType(rows.schema.fields + [StructField("prediction", DoubleType())]))
 
 
 def weight_rows(spark: SparkSession, weights: np.ndarray, steps: int) -> DataFrame:

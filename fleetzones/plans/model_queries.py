@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetzones import defaults
 from fleetzones.operators import regression as rg
 from fleetzones.sources.tables import LIBSVM_LINES, LR_LINES, read_table, read_zones
-from fleetzones.sources.text_lines import parse_libsvm_lines, parse_lr_lines
+from fleetzones.sources.text_lines import parse_libsvm_lines, parse_lr_lines, sparse_libsvm_lines
 
 
 def lr_scan(spark: SparkSession, d: str) -> DataFrame:
@@ -59,10 +60,13 @@ def elastic_net_metrics(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _gd(spark, d):
-    rows = libsvm_scan(spark, d)
-    width = rg.feature_width(rows)
-    w, steps = rg.gradient_descent(rows, width)
-    return rows, w, steps
+    """Valid rows, weights and steps; narrow data is trained from its moments, wide data by
+    a gradient per step, with the same weights."""
+    rows = sparse_libsvm_lines(read_table(spark, d, LIBSVM_LINES))[0]
+    width = rows.agg(F.coalesce(F.max(F.array_max("indices")), F.lit(0))).first()[0]
+    if width > defaults.GD_MOMENT_FEATURES:
+        return rows, *rg.sparse_gradient_descent(rows, width)
+    return rows, *rg.gradient_descent(libsvm_scan(spark, d), width)
 
 
 def gradient_descent_fit(spark: SparkSession, d: str) -> DataFrame:
@@ -72,12 +76,11 @@ def gradient_descent_fit(spark: SparkSession, d: str) -> DataFrame:
 
 def gradient_descent_predictions(spark: SparkSession, d: str) -> DataFrame:
     rows, w, _ = _gd(spark, d)
-    return rg.predict_linear(rows, w).select("line_id", "prediction", "label")
+    return rg.predict_sparse(rows, w).select("line_id", "prediction", "label")
 
 
 def regression_metrics(spark: SparkSession, d: str) -> DataFrame:
-    rows, w, _ = _gd(spark, d)
-    return rg.error_metrics(rg.predict_linear(rows, w))
+    return rg.error_metrics(gradient_descent_predictions(spark, d))
 
 
 def road_fit_ols(spark: SparkSession, d: str) -> DataFrame:

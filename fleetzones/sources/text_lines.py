@@ -38,13 +38,11 @@ def parse_lr_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def parse_libsvm_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """LIBSVM lines -> (line_id, label, features as a dense array).
+def sparse_libsvm_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """LIBSVM lines -> (line_id, label, indices, values), however wide the data.
 
     A valid line is non-empty, starts with a numeric label, and continues with
-    ``index:value`` tokens (index >= 1, strictly rising).  The feature count d
-    is the largest index over all valid lines, found by one aggregate and
-    attached without collecting anything."""
+    ``index:value`` tokens (index >= 1, strictly rising)."""
     toks = F.split(strip_ctl("line"), " +")
     t = lines.withColumn("_t", toks).withColumn("_pairs", F.slice("_t", 2, F.greatest(F.size("_t") - 1, F.lit(0))))
     pair_ok = F.forall("_pairs", lambda x: x.rlike(r"^[0-9]+:" + DECIMAL_OR_SCIENTIFIC[1:]))
@@ -56,14 +54,21 @@ def parse_libsvm_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
           & pair_ok & F.forall("_idx", lambda i: i >= 1) & rising)
     t = t.withColumn("_ok", F.coalesce(ok, F.lit(False)))
     good = t.where("_ok").select(
-        "line_id", F.element_at("_t", 1).try_cast("double").alias("label"), "_idx",
-        F.transform("_pairs", lambda x: F.substring_index(x, ":", -1).try_cast("double")).alias("_val"))
-    width = good.agg(F.coalesce(F.max(F.array_max("_idx")), F.lit(0)).alias("_d"))
-    dense = good.crossJoin(F.broadcast(width)).select(
-        "line_id", "label",
-        F.when(F.col("_d") > 0, F.transform(
-            F.sequence(F.lit(1), F.col("_d")),
-            lambda i: F.coalesce(F.element_at(F.map_from_arrays("_idx", "_val"), i), F.lit(0.0)))
-        ).otherwise(F.array().cast("array<double>")).alias("features"))
-    bad = t.where(~F.col("_ok")).select("line_id", "line")
-    return dense, bad
+        "line_id", F.element_at("_t", 1).try_cast("double").alias("label"), F.col("_idx").alias("indices"),
+        F.transform("_pairs", lambda x: F.substring_index(x, ":", -1).try_cast("double")).alias("values"))
+    return good, t.where(~F.col("_ok")).select("line_id", "line")
+
+
+def parse_libsvm_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """LIBSVM lines -> (line_id, label, features as a dense array).
+
+    The feature count d is the largest index over all valid lines, found by one
+    aggregate and attached without collecting anything."""
+    good, bad = sparse_libsvm_lines(lines)
+    width = good.agg(F.coalesce(F.max(F.array_max("indices")), F.lit(0)).alias("_d"))
+    # each value behind the zeros since the one before, then the zeros at the end
+    dense = F.expr(
+        "concat(flatten(transform(values, (v, i) -> concat("
+        "array_repeat(0D, int(indices[i] - if(i = 0, 0L, indices[i - 1]) - 1)), array(v)))), "
+        "array_repeat(0D, int(_d - coalesce(try_element_at(indices, -1), 0L))))")
+    return good.crossJoin(F.broadcast(width)).select("line_id", "label", dense.alias("features")), bad
