@@ -99,14 +99,13 @@ def road_matches(road_rows: DataFrame, keys=("bh",)) -> DataFrame:
     return road_rows.dropDuplicates([*keys, *PING_COLUMNS])
 
 
-def zone_hits(pings_w: DataFrame, zones: DataFrame, params: OccupancyParams | None = None) -> DataFrame:
-    """Dwelling area pings (feed copies kept) plus road pings (merged)."""
-    p = params or OccupancyParams()
-    m = match_zones(pings_w, zones, p)
-    area = m.where(F.col("kind") == "area")
-    dwell = dwell_pairs(area, p.threshold).select("bh", "carno")
+def zone_hits(matches: DataFrame, threshold: int = defaults.DWELL_THRESHOLD) -> DataFrame:
+    """Dwelling area pings (feed copies kept) plus road pings (merged), from
+    the rows of ``match_zones``.  Three plans read them, so they should be stored."""
+    area = matches.where(F.col("kind") == "area")
+    dwell = dwell_pairs(area, threshold).select("bh", "carno")
     area_hits = area.join(dwell, ["bh", "carno"], "left_semi")
-    road_hits = road_matches(m.where(F.col("kind") == "road"))
+    road_hits = road_matches(matches.where(F.col("kind") == "road"))
     cols = ["bh", "kind", "id", "carno", "pos_time", "pos_lat", "pos_lon"]
     return area_hits.select(*cols).unionByName(road_hits.select(*cols))
 

@@ -14,6 +14,7 @@ from fleetzones import defaults
 from fleetzones.functions import as_timestamp, minus_minutes
 from fleetzones.operators import occupancy as occ
 from fleetzones.operators import zones as zn
+from fleetzones.plans.sinks import stage_table
 from fleetzones.sources.feeds import pings_union as _pings_union
 from fleetzones.sources.tables import read_feeds, read_zones
 
@@ -109,7 +110,8 @@ def road_matches(spark: SparkSession, data_dir: str, start=START, end=END,
 
 def zone_hits(spark: SparkSession, data_dir: str, start=START, end=END) -> DataFrame:
     w, z = _window(spark, data_dir, start, end)
-    return occ.zone_hits(w, z)
+    # the feeds are read and matched once, for both rules
+    return occ.zone_hits(stage_table(spark, occ.match_zones(w, z), "zone-matches"))
 
 
 def latest_positions(spark: SparkSession, data_dir: str, start=START, end=END) -> DataFrame:

@@ -2,14 +2,19 @@
 
 The ping scan pushes the time window to the database (it appears in the
 scan's pushed filters) and splits the read into range partitions on
-``pos_time`` so executors read in parallel.  The sinks append only rows whose
-id the table does not hold yet, so a rerun adds nothing.
+``pos_time`` so executors read in parallel.  The sinks write to tables of their own
+first and add what is new to the real ones in one transaction, so neither a
+repeated task nor a rerun adds a row twice, and all tables change together.
 """
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from fleetzones.functions import as_timestamp
 from fleetzones.operators.occupancy import check_window
@@ -50,16 +55,53 @@ def jdbc_zone_scan(spark: SparkSession, url: str, table: str = "taxi_region",
     return stored.select(*(F.col(f.name).try_cast(f.dataType).alias(f.name) for f in ZONE_SCHEMA))
 
 
+def _connect(spark: SparkSession, url: str, properties: dict):
+    """A connection of Spark's driver to the database."""
+    jvm = spark.sparkContext._jvm
+    settings = jvm.java.util.Properties()
+    for key, value in properties.items():
+        settings.setProperty(key, str(value))
+    if "driver" not in properties:
+        return jvm.java.sql.DriverManager.getConnection(url, settings)
+    return reduce(getattr, properties["driver"].split("."), jvm)().connect(url, settings)
+
+
+def jdbc_append_tables(tables: dict[str, DataFrame], url: str, properties: dict | None = None, text: str = "VARCHAR(255)") -> None:
+    """Append to each named database table the rows whose ``id`` it does not hold yet,
+    all in one transaction; missing tables are made, with text columns of type ``text``.
+
+    Executors write to new staging tables, where a task that runs again may leave its
+    rows twice.  The database then picks the distinct new ones itself, so no stored row
+    travels to Spark.  A run that stops before that changes no table and
+    leaves its staging tables behind."""
+    properties = dict(properties or {})
+    spark = next(iter(tables.values())).sparkSession
+    staged = {table: f"staged_{uuid.uuid4().hex[:16]}" for table in tables}
+    connection = _connect(spark, url, properties)
+    try:
+        quote = connection.getMetaData().getIdentifierQuoteString()
+        for table, rows in tables.items():
+            types = ", ".join(f"`{f.name}` {text}" for f in rows.schema.fields if isinstance(f.dataType, StringType))
+            for name, some in ((table, spark.createDataFrame([], rows.schema)), (staged[table], rows)):
+                # appending no rows makes a missing table and leaves any other as it is
+                some.write.format("jdbc").options(url=url, dbtable=name, createTableColumnTypes=types, **properties).mode("append").save()
+        connection.setAutoCommit(False)
+        statement = connection.createStatement()
+        for table, rows in tables.items():
+            columns = ", ".join(f"{quote}{c}{quote}" for c in rows.columns)
+            statement.executeUpdate(
+                f"INSERT INTO {table} ({columns}) SELECT DISTINCT {columns} FROM {staged[table]} s "
+                f"WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE t.{quote}id{quote} = s.{quote}id{quote})")
+        connection.commit()
+        for name in staged.values():
+            statement.executeUpdate(f"DROP TABLE {name}")
+        connection.commit()
+    finally:
+        if not connection.getAutoCommit():
+            connection.rollback()
+        connection.close()
+
+
 def jdbc_append_new(rows: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
-    """Append the rows whose ``id`` the database table does not hold yet; the
-    table is made if it is missing.
-
-    Only the id column of the stored table is read.  JDBC writes are
-    at-least-once per task; the anti-join makes a rerun of the same run a no-op.
-    """
-    spark = rows.sparkSession
-    opts = {"url": url, "dbtable": table, **(properties or {})}
-    # appending no rows makes a missing table and leaves any other as it is
-    spark.createDataFrame([], rows.schema).write.format("jdbc").options(**opts).mode("append").save()
-    stored = spark.read.format("jdbc").options(**opts).load().select("id")
-    rows.join(stored, "id", "left_anti").write.format("jdbc").options(**opts).mode("append").save()
+    """Append the rows whose ``id`` the database table does not hold yet."""
+    jdbc_append_tables({table: rows}, url, properties)

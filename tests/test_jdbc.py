@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetzones.operators import occupancy as occ
 from fleetzones.plans import sinks
 from fleetzones.sources.feeds import pings_union
-from fleetzones.sources.jdbc import jdbc_append_new, jdbc_ping_scan, jdbc_zone_scan
+from fleetzones.sources.jdbc import jdbc_append_new, jdbc_append_tables, jdbc_ping_scan, jdbc_zone_scan
 from fleetzones.sources.tables import read_feeds, read_zones
 from tests.conftest import data_root
 
@@ -58,3 +58,25 @@ def test_zone_scan_reads_coordinates_held_as_text(spark, url):
     got = jdbc_zone_scan(spark, url, properties=DRIVER)
     assert got.schema == zones.schema
     assert sorted(map(str, got.collect())) == sorted(map(str, zones.collect()))
+
+
+def test_repeated_tasks_and_stopped_runs_add_nothing(spark, url):
+    d = os.path.join(data_root(), "sf0.001")
+    run = occ.zone_occupancy(pings_union(*read_feeds(spark, d)), read_zones(spark, d), START, END, END)
+    summary = sinks.stage_table(spark, sinks.summary_rows_for_table(run.summary), "summary")
+    detail = sinks.stage_table(spark, run.detail.select(*sinks.DETAIL_COLUMNS), "detail")
+
+    def stored(table):
+        return sorted(map(str, spark.read.format("jdbc").options(url=url, dbtable=table, **DRIVER).load().collect()))
+
+    # a task that runs again leaves its rows twice
+    for _ in range(2):
+        jdbc_append_tables({"runs": summary.union(summary), "positions": detail.union(detail)}, url, DRIVER)
+        assert len(stored("runs")) == summary.count() and len(stored("positions")) == detail.count() > 0
+    before = stored("runs"), stored("positions")
+    # rows that the second table can't take leave the first as it was
+    other = summary.withColumn("id", F.concat(F.lit("x"), "id"))
+    refused = detail.withColumn("id", F.concat(F.lit("x"), "id")).withColumn("no_such_column", F.lit(1))
+    with pytest.raises(Exception):
+        jdbc_append_tables({"runs": other, "positions": refused}, url, DRIVER)
+    assert (stored("runs"), stored("positions")) == before
