@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetzones.llm.labelled import fit_logistic, held_out, prior_shift, sample_by_label, usable_labels
-from fleetzones.llm.store import settled
+from fleetzones.llm.store import settled, written
 
 #: Bytes in an n-gram: of the two models, then of the shared backoff.
 ORDERS = (7, 4, 2)
@@ -86,7 +86,7 @@ def fit_models(texts: DataFrame) -> DataFrame:
     ``more`` (what the n-gram's own ratio adds to it).  An n-gram whose context
     was never seen says nothing, so its ratio is 0.
     """
-    grams = settled(texts.mapInArrow(_count_grams, "gram long, ordinary long, toxic long")
+    grams = written(texts.mapInArrow(_count_grams, "gram long, ordinary long, toxic long")
                     .groupBy("gram").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")))
     known = grams.where("ordinary + toxic > 0")
     contexts = known.groupBy(F.expr("shiftright(gram, 8)").alias("context")).agg(
@@ -119,7 +119,7 @@ def fit_models(texts: DataFrame) -> DataFrame:
     base = ratio(left)
     own = ratio(lambda c: F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) + left(c) * F.col("chance"))
     # the chance itself is the same in both models and cancels out for bytes never seen
-    return settled(rows.select("gram", "context", (F.col("all_ordinary") + F.col("all_toxic")).alias("times"),
+    return written(rows.select("gram", "context", (F.col("all_ordinary") + F.col("all_toxic")).alias("times"),
                                base.alias("base"), (own - base).alias("more")))
 
 
