@@ -132,10 +132,12 @@ def phrase_counts(texts: DataFrame, least: int) -> DataFrame:
     edges = (texts.mapInArrow(_count_edges(shared), "lang string, phrase string, words int, n long")
              .groupBy(*keys).agg(F.sum("n").alias("n")))
     # a node's count: all edges that leave it and the runs that end in it
-    nodes = F.array(F.struct("phrase", "words"), *(
+    nodes = F.array(F.when(F.col("words") < LONGEST, F.struct("phrase", "words")), *(
         F.when(F.col("words") > k, F.struct(_part("phrase", 0, k).alias("phrase"), F.lit(k).alias("words"))) for k in range(1, LONGEST)))
-    counts = (edges.select("lang", "n", F.explode(nodes).alias("node")).where("node is not null")
+    counts = (edges.select("lang", "n", F.explode(F.array_compact(nodes)).alias("node"))
               .select("lang", "node.*", "n").groupBy(*keys).agg(F.sum("n").alias("n")))
+    # whole edges are counted already
+    counts = edges.where(F.col("words") == LONGEST).union(counts)
     return written(counts.where((F.col("n") >= least) | (F.col("words") == 1)))
 
 
