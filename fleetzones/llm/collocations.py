@@ -6,9 +6,10 @@ out of a node, and the pieces that end there, add up to the node's own count, an
 the same way to those of two words and of one.  A node whose flow (nearly) all
 runs along one edge lies on an unbranched path and is compacted into that edge.
 
-Runs are cut where a pair of words is too rare for any phrase to span it, so few
-edges are left to count.  A bitmap of fixed size tells which pairs are; two
-pairs that share a bit only cost a needless edge, never a count.
+A phrase can't occur more often than any part of it.  So runs are cut where a word, a pair
+or a triple is too rare for a phrase to span it, and few edges are left to count.  A
+bitmap of fixed size tells which are frequent; two runs that share a bit only cost a
+needless edge, never a count.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from fleetzones.operators.sizing import maybe_broadcast
 
 #: Words in an edge, the longest phrase.
 LONGEST = 4
-#: Bits of the bitmap of pairs, and how many of them Spark gathers in one value.
+#: Bits of the bitmap of frequent runs, and how many of them Spark gathers in one value.
 BITS, CHUNK = 1 << 27, 1 << 15
 #: Bytes of text whose runs are counted together.
 BLOCK = 1 << 20
@@ -58,11 +59,18 @@ class Words:
         piece = np.cumsum(kind == 2)[start]
         self.joined = np.append(piece[1:] == piece[:-1], False)[:len(start)]
 
-    def pairs(self) -> np.ndarray:
-        """A hash of each word with the next, in this language."""
+    def runs(self, frequent: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each length up to ``longest``: a hash of the run from each word on, in this
+        language, and whether it lies in one piece and has only frequent parts."""
         seed = np.frombuffer(self.lang.encode().ljust(8, b"\0"), np.uint8)
-        seed = span_hashes(seed, np.array([0]), np.array([len(seed)]))
-        return mix(mix(self.hashes + seed) ^ np.roll(self.hashes, -1))
+        key = mix(self.hashes + span_hashes(seed, np.array([0]), np.array([len(seed)])))
+        may = np.ones(len(key), bool)
+        yield key, may
+        for i in range(1, longest):
+            on = may & _has(frequent, key)
+            may = on & np.roll(on, -1) & self.joined
+            key = mix(key ^ np.roll(self.hashes, -i))
+            yield key, may
 
     def texts(self, first: np.ndarray, length: np.ndarray) -> pa.Array:
         """The phrases of ``length`` words from each ``first`` word on."""
@@ -80,41 +88,52 @@ def _blocks(batches) -> Iterator[Words]:
                 yield words
 
 
-def _count_pairs(batches):
-    for words in _blocks(batches):
-        pairs, n = np.unique(words.pairs()[words.joined], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(n)], names=["pair", "n"])
+def _has(bitmap: np.ndarray, key: np.ndarray) -> np.ndarray:
+    bit = key & np.uint64(8 * len(bitmap) - 1)
+    return (bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
 
-def _frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
-    """A bitmap with the bit of every pair that occurs at least ``least`` times."""
-    frequent = (texts.mapInArrow(_count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-                .where(F.col("n") >= least).select(F.expr(f"pair & {BITS - 1}").alias("bit")))
-    chunks = (frequent.groupBy(F.expr(f"bit div {CHUNK}").alias("chunk"))
-              .agg(F.expr(f"bitmap_construct_agg(bit % {CHUNK})").alias("bits")))
+def _count_runs(shared, length: int):
+    def run(batches):
+        for words in _blocks(batches):
+            *_, (key, may) = words.runs(shared.value, length)
+            runs, n = np.unique(key[may], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(n)], names=["run", "n"])
+    return run
+
+
+def _frequent_runs(texts: DataFrame, least: int) -> np.ndarray:
+    """A bitmap with the bit of every run of fewer than ``LONGEST`` words that occurs at
+    least ``least`` times.  Each length counts only runs whose parts are frequent."""
     bitmap = np.zeros((BITS // CHUNK, CHUNK // 8), np.uint8)
-    for row in chunks.collect():  # at most BITS / CHUNK rows
-        bitmap[row.chunk] = np.frombuffer(row.bits, np.uint8)
+    for length in range(1, LONGEST):
+        shared = texts.sparkSession.sparkContext.broadcast(bitmap.ravel())
+        frequent = (texts.mapInArrow(_count_runs(shared, length), "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+                    .where(F.col("n") >= least).select(F.expr(f"run & {BITS - 1}").alias("bit")))
+        chunks = (frequent.groupBy(F.expr(f"bit div {CHUNK}").alias("chunk"))
+                  .agg(F.expr(f"bitmap_construct_agg(bit % {CHUNK})").alias("bits")))
+        for row in chunks.collect():  # at most BITS / CHUNK rows
+            bitmap[row.chunk] |= np.frombuffer(row.bits, np.uint8)
     return bitmap.ravel()
 
 
 def _count_edges(shared):
     """The run of up to ``LONGEST`` words from each word on, cut at the end of its
-    piece and at rare pairs."""
+    piece and where a part is rare.  Rare words are counted together, as no words."""
     def run(batches):
-        bitmap = shared.value
         for words in _blocks(batches):
-            bit = words.pairs() & np.uint64(BITS - 1)
-            on = words.joined & ((bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0)
-            length, going, key = np.ones(len(on), np.int64), on.copy(), mix(words.hashes)
-            for i in range(1, LONGEST):
-                length += going
-                key = np.where(going, mix(key ^ np.roll(words.hashes, -i)), key)
-                going &= np.roll(on, -i)
-            _, first, n = np.unique(key + length.astype(np.uint64), return_index=True, return_counts=True)
+            length, edge = np.zeros(len(words.hashes), np.int64), np.zeros(len(words.hashes), np.uint64)
+            for size, (key, may) in enumerate(words.runs(shared.value, LONGEST), 1):
+                on = may if size == LONGEST else may & _has(shared.value, key)
+                length[on], edge[on] = size, key[on]
+            some = np.flatnonzero(length)
+            _, first, n = np.unique(edge[some], return_index=True, return_counts=True)
+            first = some[first]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([words.lang] * len(first)), words.texts(first, length[first]), pa.array(length[first], pa.int32()),
-                 pa.array(n)], names=["lang", "phrase", "words", "n"])
+                [pa.array([words.lang] * (len(first) + 1)),
+                 pa.concat_arrays([words.texts(first, length[first]), pa.array([""])]),
+                 pa.array(np.append(length[first], 0), pa.int32()), pa.array(np.append(n, len(length) - len(some)))],
+                names=["lang", "phrase", "words", "n"])
     return run
 
 
@@ -126,19 +145,18 @@ def _part(phrase: str, begin: int, words: int) -> Column:
 
 def phrase_counts(texts: DataFrame, least: int) -> DataFrame:
     """``lang``, ``phrase``, ``words`` and ``n`` of every phrase of up to ``LONGEST``
-    words that occurs at least ``least`` times, and of all single words."""
-    shared = texts.sparkSession.sparkContext.broadcast(_frequent_pairs(texts, least))
+    words that occurs at least ``least`` times.  Rows of fewer than two words, the empty
+    phrase for rare ones among them, add up to all words of a language."""
+    shared = texts.sparkSession.sparkContext.broadcast(_frequent_runs(texts, least))
     keys = ["lang", "phrase", "words"]
     edges = (texts.mapInArrow(_count_edges(shared), "lang string, phrase string, words int, n long")
              .groupBy(*keys).agg(F.sum("n").alias("n")))
     # a node's count: all edges that leave it and the runs that end in it
-    nodes = F.array(F.when(F.col("words") < LONGEST, F.struct("phrase", "words")), *(
+    nodes = F.array(F.struct("phrase", "words"), *(
         F.when(F.col("words") > k, F.struct(_part("phrase", 0, k).alias("phrase"), F.lit(k).alias("words"))) for k in range(1, LONGEST)))
     counts = (edges.select("lang", "n", F.explode(F.array_compact(nodes)).alias("node"))
               .select("lang", "node.*", "n").groupBy(*keys).agg(F.sum("n").alias("n")))
-    # whole edges are counted already
-    counts = edges.where(F.col("words") == LONGEST).union(counts)
-    return written(counts.where((F.col("n") >= least) | (F.col("words") == 1)))
+    return written(counts.where((F.col("n") >= least) | (F.col("words") < 2)))
 
 
 def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", least: int = 30,
@@ -157,8 +175,8 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     texts = docs.select(F.col(text_col).cast("binary").alias("text"),
                         F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"))
     counts = phrase_counts(texts, least)
-    totals = counts.where("words = 1").groupBy("lang").agg(F.sum("n").alias("total"))
-    frequent = counts.where(F.col("n") >= least)
+    totals = counts.where("words < 2").groupBy("lang").agg(F.sum("n").alias("total"))
+    frequent = counts.where((F.col("n") >= least) & (F.col("words") > 0))
     held = [F.when(F.col("words") == size, F.array(*(_part("phrase", i, n) for n in range(2, size) for i in range(size - n + 1))))
             for size in range(3, LONGEST + 1)]
     longer = (frequent.select("lang", F.explode(F.coalesce(*held)).alias("phrase"), F.col("n").alias("most"))

@@ -47,7 +47,7 @@ def test_equals_counting_all_phrases(spark, monkeypatch):
     want = expected(rows, 6, 80, 50)
     assert len(want) > 100
     assert sorted(map(tuple, co.collocations(docs, least=6, top=50).collect())) == sorted(want)
-    # small blocks, and a bitmap so small that most pairs share a bit
+    # small blocks, and a bitmap so small that many runs share a bit
     monkeypatch.setattr(co, "BITS", co.CHUNK)
     monkeypatch.setattr(co, "maybe_broadcast", lambda df: df)
     assert sorted(map(tuple, co.collocations(docs, least=6, top=None).collect())) == sorted(expected(rows, 6, 80, None))
