@@ -8,7 +8,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetzones.functions import as_timestamp, haversine_m, is_finite, minus_minutes, strip_ctl, utc_date, utc_hour
+from fleetzones.functions import (
+    as_timestamp, haversine_m, is_finite, minus_minutes, parse_decimal, strip_ctl, utc_date, utc_hour,
+)
 from fleetzones.operators.sequences import previous_in_order, sessionize
 
 
@@ -99,6 +101,31 @@ def gps_jumps(pings: DataFrame, limit_mps: float = 50.0) -> DataFrame:
             .where(F.col("speed_mps") > float(limit_mps)))
 
 
+def utilisation(pings: DataFrame, gap_minutes: int = 10, limit_mps: float = 50.0) -> DataFrame:
+    """Kilometres and minutes driven with a passenger and without, per plate and UTC day.
+
+    A leg leads from one position to the next, at most the gap later.  It is hired when
+    both report the same pickup; legs faster than the limit are left out."""
+    order = ["pos_time", "pos_lat", "pos_lon"]
+    pickup = F.struct(parse_decimal("getpos_lat").alias("lat"), parse_decimal("getpos_lon").alias("lon"))
+    known = pickup["lat"].isNotNull() & pickup["lon"].isNotNull()
+    merged = usable_pings(pings).groupBy("carno", *order).agg(F.collect_set(F.when(known, pickup)).alias("pickups"))
+    seconds = (F.unix_micros("pos_time") - F.unix_micros("prev_pos_time")) / 1e6
+    legs = (previous_in_order(merged, ["carno"], order, [*order, "pickups"])
+            .select("carno", utc_date("prev_pos_time").alias("day"), seconds.alias("s"),
+                    haversine_m("prev_pos_lat", "prev_pos_lon", "pos_lat", "pos_lon").alias("m"),
+                    F.arrays_overlap("pickups", "prev_pickups").alias("hired"))
+            .where((F.col("s") > 0) & (F.col("s") <= 60 * gap_minutes) & (F.col("m") / F.col("s") <= float(limit_mps))))
+
+    def total(value, hired):
+        return F.sum(F.when(F.col("hired") == hired, F.col(value)).otherwise(0.0))
+
+    return (legs.groupBy("carno", "day")
+            .agg((total("m", True) / 1000).alias("hired_km"), (total("m", False) / 1000).alias("empty_km"),
+                 (total("s", True) / 60).alias("hired_minutes"), (total("s", False) / 60).alias("empty_minutes"))
+            .withColumn("hired_share", F.col("hired_minutes") / (F.col("hired_minutes") + F.col("empty_minutes"))))
+
+
 def ping_gaps(pings: DataFrame) -> DataFrame:
     """Seconds between consecutive distinct ping times of each plate."""
     times = (pings.where(F.col("carno").isNotNull() & F.col("pos_time").isNotNull())

@@ -7,9 +7,11 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetzones import defaults
-from fleetzones.operators import history, quality, trips, vehicles, zone_analytics as za
+from fleetzones.operators import forecast, gatherings, history, quality, trips, vehicles, zone_analytics as za
 from fleetzones.operators import occupancy as occ
 from fleetzones.operators.regression import score_against_road
+from fleetzones.plans.jobs import backfill_rows
+from fleetzones.plans.sinks import stage_table
 from fleetzones.sources.feeds import pings_union
 from fleetzones.sources.tables import DETAIL, SUMMARY, read_feeds, read_table, read_zones
 
@@ -17,6 +19,8 @@ START, END, AS_OF = defaults.EXAMPLE_START, defaults.EXAMPLE_END, defaults.EXAMP
 # Whole days of the sample span, for the hourly profile.
 SPAN_START = datetime(2026, 3, 2, tzinfo=timezone.utc)
 SPAN_END = datetime(2026, 3, 4, tzinfo=timezone.utc)
+# Run time of the example forecast: the second evening, with a day and a half before it.
+FORECAST_AT = datetime(2026, 3, 3, 18, tzinfo=timezone.utc)
 
 
 def _pings(spark, d):
@@ -209,3 +213,24 @@ def trip_records(spark: SparkSession, d: str, gap_minutes: int = 10) -> DataFram
 def road_speeds(spark: SparkSession, d: str, gap_minutes: int = 10) -> DataFrame:
     """Mean taxi speed on each road in every window."""
     return za.road_speeds(_pings(spark, d), read_zones(spark, d), gap_minutes=gap_minutes)
+
+
+def vehicle_utilisation(spark: SparkSession, d: str, gap_minutes: int = 10) -> DataFrame:
+    return vehicles.utilisation(_pings(spark, d), gap_minutes)
+
+
+def gathering_discovery(spark: SparkSession, d: str) -> DataFrame:
+    """Where taxis gather in each window, known as an area or not."""
+    standing = stage_table(spark, gatherings.standing_positions(_pings(spark, d)), "standing")
+    return gatherings.gatherings(standing, read_zones(spark, d))
+
+
+def occupancy_forecast(spark: SparkSession, d: str, span_start=SPAN_START, as_of=FORECAST_AT) -> DataFrame:
+    """Vehicles expected in each zone in the half hour after ``as_of``."""
+    past = backfill_rows(_pings(spark, d), read_zones(spark, d), span_start, as_of).summary
+    return forecast.occupancy_forecast(stage_table(spark, past, "past-windows"), as_of)
+
+
+def fare_estimates(spark: SparkSession, d: str, gap_minutes: int = 10) -> DataFrame:
+    """Every trip's fare as similar trips suggest it."""
+    return forecast.fare_estimates(stage_table(spark, trip_records(spark, d, gap_minutes), "trips"))

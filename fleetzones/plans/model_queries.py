@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetzones import defaults
+from fleetzones.operators import elastic_net
 from fleetzones.operators import regression as rg
+from fleetzones.session import new_run_dir
 from fleetzones.sources.tables import LIBSVM_LINES, LR_LINES, read_table, read_zones
 from fleetzones.sources.text_lines import parse_libsvm_lines, parse_lr_lines, sparse_libsvm_lines
 
@@ -59,6 +61,17 @@ def elastic_net_metrics(spark: SparkSession, d: str) -> DataFrame:
     return rg.error_metrics(elastic_net_predictions(spark, d), label="Murder")
 
 
+def elastic_net_tuning(spark: SparkSession, d: str, model_path: str | None = None) -> DataFrame:
+    """Cross-validated error of every pair of penalties.  The model that the best pair gives on
+    all training lines is saved for scoring, in the shared folder unless a path is given."""
+    train, _ = _split(spark, d)
+    tried = elastic_net.cross_validate(train, F.expr("pmod(line_id, 3)"), (0.03, 0.3, 3.0), (0.0, 0.5, 0.8))
+    reg, alpha, error, _ = next(t for t in tried if t[-1])
+    if error is not None:
+        rg.elastic_net_model(train, reg, alpha).save(model_path or new_run_dir(spark, "elastic-net"))
+    return spark.createDataFrame(tried, "reg_param double, elastic_net_param double, mean_rmse double, best boolean")
+
+
 def _gd(spark, d):
     """Valid rows, weights and steps; narrow data is trained from its moments, wide data by
     a gradient per step, with the same weights."""
