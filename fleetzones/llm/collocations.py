@@ -6,8 +6,8 @@ out of a node, and the pieces that end there, add up to the node's own count, an
 the same way to those of two words and of one.  A node whose flow (nearly) all
 runs along one edge lies on an unbranched path and is compacted into that edge.
 
-A phrase can't occur more often than any part of it.  So runs are cut where a word, a pair
-or a triple is too rare for a phrase to span it, and few edges are left to count.  A
+A phrase can't occur more often than any part of it.  So runs are cut where a part of
+them is too rare for a phrase to span it, and few edges are left to count.  A
 bitmap of fixed size tells which are frequent; two runs that share a bit only cost a
 needless edge, never a count.
 """
@@ -31,6 +31,8 @@ from fleetzones.operators.sizing import maybe_broadcast
 LONGEST = 4
 #: Bits of the bitmap of frequent runs, and how many of them Spark gathers in one value.
 BITS, CHUNK = 1 << 27, 1 << 15
+#: Bits of its hash that a run is counted by; runs that share them only look more frequent.
+COUNTED = np.uint64((1 << 40) - 1)
 #: Bytes of text whose runs are counted together.
 BLOCK = 1 << 20
 #: Scores are whole numbers of this part.
@@ -97,16 +99,16 @@ def _count_runs(shared, length: int):
     def run(batches):
         for words in _blocks(batches):
             *_, (key, may) = words.runs(shared.value, length)
-            runs, n = np.unique(key[may], return_counts=True)
+            runs, n = np.unique(key[may] & COUNTED, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(n)], names=["run", "n"])
     return run
 
 
 def _frequent_runs(texts: DataFrame, least: int) -> np.ndarray:
-    """A bitmap with the bit of every run of fewer than ``LONGEST`` words that occurs at
+    """A bitmap with the bit of every run of up to ``LONGEST`` words that occurs at
     least ``least`` times.  Each length counts only runs whose parts are frequent."""
     bitmap = np.zeros((BITS // CHUNK, CHUNK // 8), np.uint8)
-    for length in range(1, LONGEST):
+    for length in range(1, LONGEST + 1):
         shared = texts.sparkSession.sparkContext.broadcast(bitmap.ravel())
         frequent = (texts.mapInArrow(_count_runs(shared, length), "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
                     .where(F.col("n") >= least).select(F.expr(f"run & {BITS - 1}").alias("bit")))
@@ -124,7 +126,7 @@ def _count_edges(shared):
         for words in _blocks(batches):
             length, edge = np.zeros(len(words.hashes), np.int64), np.zeros(len(words.hashes), np.uint64)
             for size, (key, may) in enumerate(words.runs(shared.value, LONGEST), 1):
-                on = may if size == LONGEST else may & _has(shared.value, key)
+                on = may & _has(shared.value, key)
                 length[on], edge[on] = size, key[on]
             some = np.flatnonzero(length)
             _, first, n = np.unique(edge[some], return_index=True, return_counts=True)
