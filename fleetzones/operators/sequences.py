@@ -5,6 +5,9 @@ and one placeholder plate can hold a third of all rows.  Here the order is cut
 into time buckets: windows run per (key, bucket), and the hand-off between
 buckets goes through a small per-(key, bucket) summary whose own window holds
 one row per bucket.  Each task therefore holds at most one bucket of one key.
+
+Where only the sessions themselves are asked for, ``sessions`` first reduces each key to
+one row per stretch of time too short to hold a silence.
 """
 
 from __future__ import annotations
@@ -59,3 +62,25 @@ def sessionize(df: DataFrame, keys: list[str], order_cols: list[str], gap_second
     per_bucket = per_bucket.select(*keys, "_bucket", F.max("_latest").over(earlier).alias("_carried"))
     p = p.join(per_bucket, [*keys, "_bucket"])
     return p.select(*df.columns, F.coalesce("_open", "_carried").alias("session_start"))
+
+
+def stretch(time_col: str, gap_seconds: int):
+    """The start, in epoch microseconds, of the stretch of time that holds the row.  No silence
+    longer than ``gap_seconds`` fits between two times of one stretch."""
+    micros = F.unix_micros(F.col(time_col))
+    return micros - F.pmod(micros, F.lit(max(int(gap_seconds) * 1_000_000, 1)))
+
+
+def sessions(df: DataFrame, keys: list[str], time_col: str, gap_seconds: int,
+             stretch_col: str = "_stretch") -> DataFrame:
+    """One row per session of each key: ``session_start``, ``session_end`` and its number of
+    ``rows``.  A session starts as in ``sessionize``.  ``stretch_col`` holds the rows'
+    ``stretch``; rows already partitioned by it and by some of the keys are not moved."""
+    parts = df.groupBy(*keys, stretch_col).agg(
+        F.min(time_col).alias("_first"), F.max(time_col).alias("_last"), F.count(F.lit(1)).alias("_rows"))
+    order = Window.partitionBy(*keys).orderBy(stretch_col)
+    silence = F.unix_micros("_first") - F.unix_micros(F.lag("_last").over(order))
+    starts = F.when(silence.isNull() | (silence > int(gap_seconds) * 1_000_000), F.col("_first"))
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (parts.withColumn("_start", starts).withColumn("session_start", F.max("_start").over(upto))
+            .groupBy(*keys, "session_start").agg(F.max("_last").alias("session_end"), F.sum("_rows").alias("rows")))

@@ -9,7 +9,7 @@ from fleetzones import defaults
 from fleetzones.functions import as_timestamp, haversine_m, hour_of_day, window_floor
 from fleetzones.operators import occupancy as occ
 from fleetzones.operators.boxjoin import join_points_to_boxes, overlapping_box_pairs
-from fleetzones.operators.sequences import previous_in_order, sessionize
+from fleetzones.operators.sequences import previous_in_order, sessions, stretch
 from fleetzones.operators.vehicles import distinct_positions
 from fleetzones.operators.zones import road_squares, zone_boxes, zone_profile
 
@@ -92,16 +92,17 @@ def zone_overlaps(zones: DataFrame, half_width: float = defaults.ROAD_HALF_WIDTH
 
 def zone_visits(pings: DataFrame, zones: DataFrame, gap_minutes: int = 10) -> DataFrame:
     """Visits of plates to area boxes: runs of distinct pings with no gap above G."""
+    gap = gap_minutes * 60
+    # Pings are merged and moved once, before they are matched: all that follows in a
+    # stretch of a plate's time happens where its pings then are.
     pts = (pings.where(F.col("carno").isNotNull() & F.col("pos_time").isNotNull())
-           .select("carno", "pos_time", "pos_lat", "pos_lon"))
-    inside = occ.match_zones(pts, zones, kinds=("area",)).select(
-        "bh", "carno", "pos_time", "pos_lat", "pos_lon").distinct()
-    s = sessionize(inside, ["bh", "carno"], ["pos_time", "pos_lat", "pos_lon"], gap_minutes * 60)
-    v = s.groupBy("bh", "carno", "session_start").agg(
-        F.min("pos_time").alias("visit_start"), F.max("pos_time").alias("visit_end"),
-        F.count(F.lit(1)).alias("pings"))
-    return v.select("bh", "carno", "visit_start", "visit_end", "pings",
-                    (F.unix_seconds("visit_end") - F.unix_seconds("visit_start")).alias("dwell_seconds"))
+           .select("carno", stretch("pos_time", gap).alias("_stretch"), "pos_time", "pos_lat", "pos_lon")
+           .repartition("carno", "_stretch").distinct())
+    inside = occ.match_zones(pts, zones, kinds=("area",))
+    v = sessions(inside, ["bh", "carno"], "pos_time", gap)
+    return v.select("bh", "carno", F.col("session_start").alias("visit_start"), F.col("session_end").alias("visit_end"),
+                    F.col("rows").alias("pings"),
+                    (F.unix_seconds("session_end") - F.unix_seconds("session_start")).alias("dwell_seconds"))
 
 
 def zone_transitions(visits: DataFrame) -> DataFrame:
