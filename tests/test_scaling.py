@@ -57,3 +57,9 @@ def test_sessions_are_those_of_sessionize(spark, gap):
                 .agg(F.max("t").alias("session_end"), F.count("*").alias("rows")))
     found = sessions(df.withColumn("_stretch", stretch("t", gap)), ["k"], "t", gap)
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_sketches_are_not_moved(spark):
+    plan = _plan(oq.approx_zone_occupancy(spark, _data()))
+    finished, begun = plan.index("functions=[approx_count_distinct"), plan.index("functions=[partial_approx_count_distinct")
+    assert "Exchange" not in plan[finished:begun]
