@@ -1,7 +1,7 @@
 """Continuous occupancy from the two ping feeds read as streams.
 
 Each micro-batch is reduced to partial aggregates per (window, zone, kind,
-plate, time): ping count and distinct positions.  The partials are written
+plate): ping count, latest time and the distinct positions then.  The partials are written
 to folders keyed by window and micro-batch id, so a batch replayed after a failure
 replaces its own output instead of adding to it, and a window is finished without
 reading any other.  A small table tells which windows each batch held.  A window is emitted once it
@@ -115,9 +115,9 @@ class OccupancyStream:
                              & (F.col("pos_time") < as_timestamp(self.span_end)))
         timed = inside.select(window_floor("pos_time", self.minutes).alias("window_start"),
                               "carno", "pos_time", "pos_lat", "pos_lon")
-        partials = occ.match_zones(timed, self.zones, self.params).groupBy(
-            "window_start", "bh", "kind", "carno", "pos_time").agg(
-            F.count(F.lit(1)).alias("n"), F.collect_set(F.struct("pos_lat", "pos_lon")).alias("positions"))
+        stats = occ.vehicle_stats(occ.match_zones(timed, self.zones, self.params), occ.WINDOW_KEYS)
+        partials = stats.select(*occ.WINDOW_KEYS, "carno", F.col("last_time").alias("pos_time"),
+                                F.col("pings").alias("n"), F.col("last_positions").alias("positions"))
         this = F.lit(int(batch_id)).alias("batch")
         replace_partitions(partials.select("*", F.unix_seconds("window_start").alias("window"), this).drop("window_start"),
                            self.layout.partials, ["window", "batch"])

@@ -63,3 +63,19 @@ def test_sketches_are_not_moved(spark):
     plan = _plan(oq.approx_zone_occupancy(spark, _data()))
     finished, begun = plan.index("functions=[approx_count_distinct"), plan.index("functions=[partial_approx_count_distinct")
     assert "Exchange" not in plan[finished:begun]
+
+
+def test_stream_stores_one_row_per_plate(spark, tmp_path):
+    area = zones(spark, [(str(i), "1", "r", x, y, "区域") for i, (x, y) in enumerate([(0.0, 0.0), (1.0, 1.0)])])
+    start = T0.replace(tzinfo=timezone.utc)
+    job = OccupancyStream(spark, area, start, start + timedelta(hours=1), str(tmp_path))
+    for batch in (0, 1):
+        rows = [ping(f"{batch}-{i}", "p", i, 0.5, 0.5 + (i == 9) * batch / 10) for i in range(10)]
+        job._on_batch(pings_union(feed(spark, rows), feed(spark, [])), batch)
+    assert spark.read.parquet(job.layout.partials).count() == 2
+    assert len(glob.glob(f"{job.layout.partials}/*/*/*.parquet")) == 2
+    job.emit_closed(through=start + timedelta(hours=1))
+    assert [r.aggregated_quantity for r in job.read_summary().collect()] == [1]
+    # both positions of the latest minute, from different batches
+    assert sorted(r.pos_lat for r in job.read_detail().collect()) == [0.5, 0.6]
+    assert {r.pos_time for r in job.read_detail().collect()} == {datetime(2024, 1, 1, 0, 9)}
