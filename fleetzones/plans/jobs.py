@@ -76,7 +76,7 @@ def backfill_rows(pings: DataFrame, zones: DataFrame, range_start, range_end,
     inside = pings.where((F.col("pos_time") >= as_timestamp(rs)) & (F.col("pos_time") < as_timestamp(re_)))
     windows = pings.sparkSession.range(int(rs.timestamp()), int(re_.timestamp()), int(minutes) * 60).select(
         F.timestamp_seconds("id").alias("window_start"))
-    return occ.window_tables(occ.counted_by_window(inside, zones, minutes, p), windows, zones, minutes, p)
+    return occ.planned_windows(inside, windows, zones, minutes, p)
 
 
 def backfill(spark: SparkSession, pings: DataFrame, zones: DataFrame, range_start, range_end,

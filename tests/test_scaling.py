@@ -59,6 +59,11 @@ def test_sessions_are_those_of_sessionize(spark, gap):
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
 
 
+def test_summary_moves_no_times(spark):
+    plan = _plan(oq.occupancy_by_window(spark, _data()))
+    assert not re.search(r"Exchange hashpartitioning\([^)]*pos_time", plan) and "Window [" not in plan
+
+
 def test_sketches_are_not_moved(spark):
     plan = _plan(oq.approx_zone_occupancy(spark, _data()))
     finished, begun = plan.index("functions=[approx_count_distinct"), plan.index("functions=[partial_approx_count_distinct")
