@@ -45,7 +45,9 @@ class IngestStream:
         self.quarantine_path = os.path.join(root, "quarantine")
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        validated = batch.withColumn("reason", quality._reason()).persist()
+        # kept for both tables, so only the columns that one of them holds
+        validated = batch.select("feed", "id", "carno", "company", "pos_time", "pos_lat", "pos_lon", "pay_amount",
+                                 quality._reason().alias("reason")).persist()
         try:
             clean = quality.clean_pings(validated).withColumn("batch", F.lit(int(batch_id)))
             rejected = quality.quarantine(validated).withColumn("batch", F.lit(int(batch_id)))

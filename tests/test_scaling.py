@@ -70,6 +70,16 @@ def test_sketches_are_not_moved(spark):
     assert "Exchange" not in plan[finished:begun]
 
 
+def test_ingest_keeps_only_columns_it_writes(spark, tmp_path, monkeypatch):
+    kept = []
+    clean = quality.clean_pings
+    monkeypatch.setattr(quality, "clean_pings", lambda rows: kept.append(rows.columns) or clean(rows))
+    job = IngestStream(spark, str(tmp_path))
+    job._on_batch(feed(spark, [ping("1", "p", 0, 1, 2), ping("2", "p", 0, "x", 2)]).withColumn("feed", F.lit("taxigps")), 0)
+    assert not {"address", "idcard", "telephone", "bz"} & set(kept[0])
+    assert [r.id for r in job.read_clean().collect()] == ["1"] and [r.raw_lon for r in job.read_quarantine().collect()] == ["x"]
+
+
 def test_stream_stores_one_row_per_plate(spark, tmp_path):
     area = zones(spark, [(str(i), "1", "r", x, y, "区域") for i, (x, y) in enumerate([(0.0, 0.0), (1.0, 1.0)])])
     start = T0.replace(tzinfo=timezone.utc)
