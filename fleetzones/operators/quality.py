@@ -60,9 +60,16 @@ def ping_quality_report(main_feed: DataFrame, second_feed: DataFrame) -> DataFra
 
 
 def duplicate_pings(main_feed: DataFrame, second_feed: DataFrame) -> DataFrame:
-    """Groups of rows within one feed equal in every column but id (null equals null)."""
-    rest = [c for c in FEED_COLUMNS if c != "id"]
-    return (_raw_feeds(main_feed, second_feed).groupBy("feed", *rest)
+    """Groups of rows within one feed equal in every column but id (null equals null).
+
+    Rows are told apart by plate, time and the SHA-256 digest of the other columns, so a
+    task holds no whole rows.  Each value enters it behind its length in bytes."""
+    rest = [c for c in FEED_COLUMNS if c not in ("id", "carno", "pos_time")]
+    text = [F.unix_micros(c).cast("string") if c == "plate_time" else F.col(c) for c in rest]
+    parts = [F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in text]
+    return (_raw_feeds(main_feed, second_feed)
+            .select("feed", "id", "carno", "pos_time", F.unhex(F.sha2(F.concat(*parts), 256)).alias("_rest"))
+            .groupBy("feed", "carno", "pos_time", "_rest")
             .agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2)
             .select("feed", "first_id", "copies", "carno", "pos_time"))

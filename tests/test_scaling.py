@@ -70,6 +70,18 @@ def test_sketches_are_not_moved(spark):
     assert "Exchange" not in plan[finished:begun]
 
 
+def test_duplicates_differ_in_any_value(spark):
+    same = {"company": "a", "name": "b", "plate_time": T0}
+    rows = [ping("1", "p", 0, 1, 2, **same), ping("0", "p", 0, 1, 2, **same),
+            ping("2", "p", 0, 1, 2, **same | {"plate_time": T0 + timedelta(microseconds=1)}),
+            ping("3", "p", 0, 1, 2, company="ab", name="", plate_time=T0), ping("4", "p", 0, 1, 2, company="ab", plate_time=T0),
+            ping("5", "p", 0, 1, 2, name="ab", plate_time=T0), ping("6", None, 0, 1, 2), ping("7", None, 0, 1, 2)]
+    found = quality.duplicate_pings(feed(spark, rows), feed(spark, rows[:1]))
+    assert sorted((r.feed, r.first_id, r.copies, r.carno) for r in found.collect()) == [
+        ("taxigps", "0", 2, "p"), ("taxigps", "6", 2, None)]
+    assert not re.search(r"Exchange hashpartitioning\([^)]*company", _plan(found))
+
+
 def test_ingest_keeps_only_columns_it_writes(spark, tmp_path, monkeypatch):
     kept = []
     clean = quality.clean_pings
