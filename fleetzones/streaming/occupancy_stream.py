@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from fleetzones import defaults
 from fleetzones.functions import as_timestamp, window_floor
 from fleetzones.operators import occupancy as occ
-from fleetzones.plans.sinks import _exists, replace_partitions
+from fleetzones.plans.sinks import _exists, replace_partitions, stage_table
 from fleetzones.sources.feeds import feed_pings
 from fleetzones.sources.schemas import FEED_SCHEMA
 from fleetzones.sources.tables import MAIN_FEED, SECOND_FEED, stream_location
@@ -159,7 +159,9 @@ class OccupancyStream:
         per_time = rows.groupBy(F.timestamp_seconds("window").alias("window_start"), "bh", "kind", "carno", "pos_time").agg(
             F.sum("n").alias("n"),
             F.array_distinct(F.flatten(F.collect_list("positions"))).alias("positions"))
-        counted = occ.counted_vehicles(occ.finish_stats(per_time, ("window_start", "bh", "kind")), self.params.threshold)
+        counted = occ.counted_vehicles(occ.finish_stats(per_time, occ.WINDOW_KEYS), self.params.threshold)
+        # three tables are made from these vehicles
+        counted = stage_table(self.spark, counted, "closed-windows")
         result = occ.window_tables(counted, chosen, self.zones, self.minutes, self.params)
         replace_partitions(result.summary, self.layout.summary, "window_start")
         replace_partitions(result.detail, self.layout.detail, "window_start")
