@@ -18,6 +18,7 @@ the whole table, and their ratios back to the texts.
 from __future__ import annotations
 
 import uuid
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,8 @@ DISCOUNT = 0.75
 TRUST = 10.0
 #: Words a worker remembers or counts before it starts afresh.
 REMEMBERED = 400_000
+#: Words whose n-grams are worked out together when counting.
+TOGETHER = 1 << 16
 
 
 def _grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -57,11 +60,13 @@ def _count_grams(batches):
     words: dict[bytes, list[int]] = {}
 
     def counted():
-        keys, owner = _grams(list(words))
-        times = np.array(list(words.values()), np.int64)[owner]
-        found, place = np.unique(keys, return_inverse=True)
-        sums = [np.bincount(place, times[:, i], len(found)).astype(np.int64) for i in (0, 1)]
-        return pa.RecordBatch.from_arrays([pa.array(found), *map(pa.array, sums)], names=["gram", "ordinary", "toxic"])
+        # the arrays take many times the words' own room, so only some words have theirs at a time
+        for some in batched(words.items(), TOGETHER):
+            keys, owner = _grams([word for word, _ in some])
+            times = np.array([n for _, n in some], np.int64)[owner]
+            found, place = np.unique(keys, return_inverse=True)
+            sums = [np.bincount(place, times[:, i], len(found)).astype(np.int64) for i in (0, 1)]
+            yield pa.RecordBatch.from_arrays([pa.array(found), *map(pa.array, sums)], names=["gram", "ordinary", "toxic"])
 
     for batch in batches:
         for text, label in zip(batch.column(0), batch.column(1).to_pylist()):
@@ -71,10 +76,9 @@ def _count_grams(batches):
                 if label is not None:
                     words[word][label] += 1
             if len(words) > REMEMBERED:
-                yield counted()
+                yield from counted()
                 words.clear()
-    if words:
-        yield counted()
+    yield from counted()
 
 
 def fit_models(texts: DataFrame) -> DataFrame:
