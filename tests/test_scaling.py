@@ -30,10 +30,10 @@ def _data() -> str:
 
 @pytest.mark.parametrize("query", [oq.zone_dwell_minutes, oq.occupancy_detail_by_window, fq.zone_visits])
 def test_conditions_parse_a_coordinate_once(spark, query):
-    filters = [line for line in _plan(query(spark, _data())).splitlines() if "Filter" in line and "RLIKE(pos_l" in line]
-    assert filters
-    for line in filters:
-        assert line.count("RLIKE(pos_lat") <= 1 and line.count("RLIKE(pos_lon") <= 1, line
+    plan = _plan(query(spark, _data()))
+    assert not [line for line in plan.splitlines() if "Filter" in line and "RLIKE(pos_l" in line]
+    # once for each of the two feeds, where the columns are made
+    assert plan.count("RLIKE(pos_lat") == plan.count("RLIKE(pos_lon") == 2, plan
 
 
 def test_decimals_between_control_characters(spark):
