@@ -90,18 +90,22 @@ def zone_overlaps(zones: DataFrame, half_width: float = defaults.ROAD_HALF_WIDTH
             .select("bh_a", "bh_b", "kind_a", "kind_b").distinct())
 
 
-def zone_visits(pings: DataFrame, zones: DataFrame, gap_minutes: int = 10) -> DataFrame:
-    """Visits of plates to area boxes: runs of distinct pings with no gap above G."""
+def zone_visits(pings: DataFrame, zones: DataFrame, gap_minutes: int = 10, count_pings: bool = True) -> DataFrame:
+    """Visits of plates to area boxes: runs of distinct pings with no gap above G.
+
+    Repeated pings change only how many a visit has.  Without ``count_pings`` that column
+    is left out, and pings need not be brought together to be merged."""
     gap = gap_minutes * 60
-    # Pings are merged and moved once, before they are matched: all that follows in a
-    # stretch of a plate's time happens where its pings then are.
     pts = (pings.where(F.col("carno").isNotNull() & F.col("pos_time").isNotNull())
-           .select("carno", stretch("pos_time", gap).alias("_stretch"), "pos_time", "pos_lat", "pos_lon")
-           .repartition("carno", "_stretch").distinct())
+           .select("carno", stretch("pos_time", gap).alias("_stretch"), "pos_time", "pos_lat", "pos_lon"))
+    if count_pings:
+        # Pings are merged and moved once, before they are matched: all that follows in a
+        # stretch of a plate's time happens where its pings then are.
+        pts = pts.repartition("carno", "_stretch").distinct()
     inside = occ.match_zones(pts, zones, kinds=("area",))
     v = sessions(inside, ["bh", "carno"], "pos_time", gap)
     return v.select("bh", "carno", F.col("session_start").alias("visit_start"), F.col("session_end").alias("visit_end"),
-                    F.col("rows").alias("pings"),
+                    *([F.col("rows").alias("pings")] if count_pings else []),
                     (F.unix_seconds("session_end") - F.unix_seconds("session_start")).alias("dwell_seconds"))
 
 

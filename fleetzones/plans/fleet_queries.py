@@ -161,7 +161,9 @@ def zone_visits(spark: SparkSession, d: str, gap_minutes: int = 10) -> DataFrame
 
 
 def zone_transitions(spark: SparkSession, d: str, gap_minutes: int = 10) -> DataFrame:
-    return za.zone_transitions(za.zone_visits(_pings(spark, d), read_zones(spark, d), gap_minutes))
+    visits = za.zone_visits(_pings(spark, d), read_zones(spark, d), gap_minutes, count_pings=False)
+    # two plans read the visits
+    return za.zone_transitions(stage_table(spark, visits, "visits"))
 
 
 def road_ping_residuals(spark: SparkSession, d: str, start=START, end=END) -> DataFrame:

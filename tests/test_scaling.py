@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetzones.functions import parse_decimal
 from fleetzones.operators import quality
+from fleetzones.operators import zone_analytics as za
 from fleetzones.operators.sequences import sessionize, sessions, stretch
 from fleetzones.plans import fleet_queries as fq
 from fleetzones.plans import occupancy_queries as oq
@@ -48,6 +49,19 @@ def test_visits_move_pings_once(spark):
     assert sum("carno" in keys for keys in moved) <= 2, moved
 
 
+def test_transitions_need_no_merged_pings(spark):
+    areas = zones(spark, [(f"{bh}{i}", bh, "r", x + i, float(i), "区域") for bh, x in (("1", 0.0), ("2", 5.0)) for i in (0, 1)])
+    route = [("p", 0, 0.5), ("p", 0, 0.5), ("p", 1, 5.5), ("p", 2, None), ("p", 3, 0.5), ("p", 20, 0.5), ("p", 21, 5.5),
+             ("q", 0, 0.5), ("q", 5, 5.5), ("r", 0, 5.5), (None, 0, 0.5), (None, 1, 5.5)]
+    rows = [ping(str(i), plate, minute, x, 0.5) for i, (plate, minute, x) in enumerate(route)]
+    pings = pings_union(feed(spark, rows), feed(spark, rows[:3]))
+    merged, unmerged = (za.zone_visits(pings, areas, count_pings=c) for c in (True, False))
+    assert sorted(merged.drop("pings").collect()) == sorted(unmerged.collect())
+    assert not re.search(r"Exchange hashpartitioning\([^)]*\), REPARTITION", _plan(unmerged))
+    found = za.zone_transitions(unmerged).collect()
+    assert sorted(map(tuple, found)) == [("1", "2", 3, 2), ("2", "1", 1, 1)]
+
+
 @pytest.mark.parametrize("gap", [0, 1, 7, 600])
 def test_sessions_are_those_of_sessionize(spark, gap):
     times = [0, 1, 1.5, 2, 9, 9, 16, 16.000001, 23.000002, 600, 1200, 1800.5, 2401]
