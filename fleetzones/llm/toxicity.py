@@ -37,6 +37,8 @@ DISCOUNT = 0.75
 TRUST = 10.0
 #: Words a worker remembers or counts before it starts afresh.
 REMEMBERED = 400_000
+#: Bits for how often a worker has seen a word in texts of one label.
+SHIFT = 31
 #: Words whose n-grams are worked out together when counting.
 TOGETHER = 1 << 16
 
@@ -57,7 +59,10 @@ def _grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 def _count_grams(batches):
     """N-gram counts by class of a partition's words; those of a text without a label are 0."""
-    words: dict[bytes, list[int]] = {}
+    # one number for each word, as pairs would take twice the room: sightings in ordinary
+    # texts, and above SHIFT bits those in toxic ones
+    words: dict[bytes, int] = {}
+    worth = {None: 0, 0: 1, 1: 1 << SHIFT}
 
     def counted():
         # the arrays take many times the words' own room, so only some words have theirs at a time
@@ -65,16 +70,15 @@ def _count_grams(batches):
             keys, owner = _grams([word for word, _ in some])
             times = np.array([n for _, n in some], np.int64)[owner]
             found, place = np.unique(keys, return_inverse=True)
-            sums = [np.bincount(place, times[:, i], len(found)).astype(np.int64) for i in (0, 1)]
+            sums = [np.bincount(place, n, len(found)).astype(np.int64) for n in (times & ((1 << SHIFT) - 1), times >> SHIFT)]
             yield pa.RecordBatch.from_arrays([pa.array(found), *map(pa.array, sums)], names=["gram", "ordinary", "toxic"])
 
     for batch in batches:
         for text, label in zip(batch.column(0), batch.column(1).to_pylist()):
+            more = worth[label]
             for word in (text.as_py() or b"").lower().split():
-                if word not in words:
-                    words[word] = [0, 0]
-                if label is not None:
-                    words[word][label] += 1
+                words[word] = words.get(word, 0) + more
+            # a batch may hold many times as many words, so each text is followed by a look
             if len(words) > REMEMBERED:
                 yield from counted()
                 words.clear()

@@ -5,6 +5,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from fleetzones.llm import repeated_passages
 from fleetzones.llm.repeated_passages import remove_repeats, repeated_spans
 from fleetzones.llm.token_counts import at_limits, count_tokens
 from fleetzones.llm.tokens import WordEncoder, read_definition
+from fleetzones.llm import toxicity
 from fleetzones.llm.toxicity import fit_models, score_toxicity, text_features
 
 SCHEMA = "doc_id long, text string, source string, n_words string"
@@ -322,3 +324,17 @@ def test_rare_labels_and_long_texts_are_learnt_from(spark):
     one = labels.where(F.col("toxic") == 0).union(labels.where(F.col("toxic") == 1).limit(1))
     got = {r.doc_id: r.score for r in score_toxicity(docs, one).collect()}
     assert np.mean([got[r[0]] for r in rows if r[2]]) > np.mean([got[r[0]] for r in rows if not r[2]])
+
+
+def test_counting_forgets_words_within_a_batch(monkeypatch):
+    texts = pa.RecordBatch.from_pydict({"text": [b"a b", b"B c", None, b"b d b"], "label": pa.array([0, 1, None, None], pa.int32())})
+
+    def counted(remembered):
+        monkeypatch.setattr(toxicity, "REMEMBERED", remembered)
+        parts = list(toxicity._count_grams([texts]))
+        total = pa.Table.from_batches(parts).group_by("gram").aggregate([("ordinary", "sum"), ("toxic", "sum")])
+        return len(parts), total.sort_by("gram").to_pylist()
+
+    (once, whole), (often, pieces) = counted(100), counted(1)
+    assert (once, often) == (1, 3) and pieces == whole
+    assert sum(r["ordinary_sum"] for r in whole) == sum(r["toxic_sum"] for r in whole) == 4
