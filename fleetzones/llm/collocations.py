@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetzones.llm.batches import bounded
+from fleetzones.llm.groups import sorted_groups
 from fleetzones.llm.shingles import mix, span_hashes
 from fleetzones.llm.store import written
 from fleetzones.operators.sizing import maybe_broadcast
@@ -31,8 +32,10 @@ from fleetzones.operators.sizing import maybe_broadcast
 LONGEST = 4
 #: Bits of the bitmap of frequent runs, and how many of them Spark gathers in one value.
 BITS, CHUNK = 1 << 27, 1 << 15
-#: Bits of its hash that a run is counted by; runs that share them only look more frequent.
-COUNTED = np.uint64((1 << 40) - 1)
+#: Further bits of its hash that a run is counted by; runs that share all only look more frequent.
+SPARE = 5
+#: Runs that a task sorts together before it sends their counts on.
+TOGETHER = 1 << 21
 #: Bytes of text whose runs are counted together.
 BLOCK = 1 << 20
 #: Scores are whole numbers of this part.
@@ -95,12 +98,47 @@ def _has(bitmap: np.ndarray, key: np.ndarray) -> np.ndarray:
     return (bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
 
-def _count_runs(shared, length: int):
+def _count_runs(shared, length: int, least: int):
+    """How often each run of ``length`` words occurs, packed in a row for each chunk of
+    the bitmap: the runs in order, as ``low`` and ``high`` part of their place in the
+    chunk, and ``n``, which needs to tell no more than ``least``."""
+    def packed(runs):
+        runs, n = np.unique(runs, return_counts=True)
+        chunk, first = np.unique(runs // (CHUNK << SPARE), return_index=True)
+        edges = np.append(first, len(runs))
+        columns = [runs.astype(np.uint16), (runs % (CHUNK << SPARE) >> 16).astype(np.uint8),
+                   np.minimum(n, least).astype(np.min_scalar_type(least))]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(chunk.astype(np.int32)), *(pa.Array.from_buffers(pa.binary(), len(chunk), [
+                None, pa.py_buffer((edges * c.itemsize).astype(np.int32)), pa.py_buffer(c)]) for c in columns)],
+            names=["chunk", "low", "high", "n"])
+
     def run(batches):
+        held, size = [], 0
         for words in _blocks(batches):
             *_, (key, may) = words.runs(shared.value, length)
-            runs, n = np.unique(key[may] & COUNTED, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(n)], names=["run", "n"])
+            bit = key[may] & np.uint64(8 * len(shared.value) - 1)
+            held.append((bit << np.uint64(SPARE) | key[may] >> np.uint64(64 - SPARE)).astype(np.uint32))
+            size += len(bit)
+            if size >= TOGETHER:
+                yield packed(np.concatenate(held))
+                held, size = [], 0
+        if size:
+            yield packed(np.concatenate(held))
+    return run
+
+
+def _frequent_bits(least: int):
+    """The bits of each chunk whose runs occur at least ``least`` times."""
+    def run(batches):
+        for table in sorted_groups(batches, "chunk"):
+            low, high, n = (np.frombuffer(b"".join(table[c].to_pylist()), kind) for c, kind in (
+                ("low", np.uint16), ("high", np.uint8), ("n", np.min_scalar_type(least))))
+            runs, place = np.unique(high.astype(np.uint32) << 16 | low, return_inverse=True)
+            bits = np.zeros(CHUNK, bool)
+            bits[runs[np.bincount(place, n) >= least] >> SPARE] = True
+            yield pa.RecordBatch.from_arrays([table["chunk"].combine_chunks()[:1], pa.array([np.packbits(bits, bitorder="little").tobytes()])],
+                                             names=["chunk", "bits"])
     return run
 
 
@@ -110,10 +148,8 @@ def _frequent_runs(texts: DataFrame, least: int) -> np.ndarray:
     bitmap = np.zeros((BITS // CHUNK, CHUNK // 8), np.uint8)
     for length in range(1, LONGEST + 1):
         shared = texts.sparkSession.sparkContext.broadcast(bitmap.ravel())
-        frequent = (texts.mapInArrow(_count_runs(shared, length), "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
-                    .where(F.col("n") >= least).select(F.expr(f"run & {BITS - 1}").alias("bit")))
-        chunks = (frequent.groupBy(F.expr(f"bit div {CHUNK}").alias("chunk"))
-                  .agg(F.expr(f"bitmap_construct_agg(bit % {CHUNK})").alias("bits")))
+        chunks = (texts.mapInArrow(_count_runs(shared, length, least), "chunk int, low binary, high binary, n binary")
+                  .repartition("chunk").sortWithinPartitions("chunk").mapInArrow(_frequent_bits(least), "chunk int, bits binary"))
         for row in chunks.collect():  # at most BITS / CHUNK rows
             bitmap[row.chunk] |= np.frombuffer(row.bits, np.uint8)
     return bitmap.ravel()

@@ -3,6 +3,10 @@
 import random
 import re
 from collections import Counter, defaultdict
+from types import SimpleNamespace
+
+import numpy as np
+import pyarrow as pa
 
 from fleetzones.llm import collocations as co
 
@@ -55,3 +59,14 @@ def test_equals_counting_all_phrases(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert co.collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
+
+
+def test_counts_of_runs_are_packed():
+    # invented words, each of them twice
+    text = " ".join(f"w{i % 200_000}" for i in range(400_000)).encode()
+    everything = SimpleNamespace(value=np.full(co.BITS // 8, 255, np.uint8))
+    batches = [pa.RecordBatch.from_arrays([pa.array([text]), pa.array(["en"])], names=["text", "lang"])]
+    for length in (1, 2):
+        packed = pa.Table.from_batches(co._count_runs(everything, length, 30)(batches))
+        assert sum(map(len, packed["n"].to_pylist())) > 199_000
+        assert sum(sum(map(len, packed[c].to_pylist())) for c in ("low", "high", "n")) <= 4 * 200_001
