@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetzones.functions import parse_decimal
+from fleetzones.operators import occupancy as occ
 from fleetzones.operators import quality
 from fleetzones.operators import zone_analytics as za
 from fleetzones.operators.sequences import sessionize, sessions, stretch
@@ -120,3 +121,9 @@ def test_stream_stores_one_row_per_plate(spark, tmp_path):
     # both positions of the latest minute, from different batches
     assert sorted(r.pos_lat for r in job.read_detail().collect()) == [0.5, 0.6]
     assert {r.pos_time for r in job.read_detail().collect()} == {datetime(2024, 1, 1, 0, 9)}
+
+
+def test_matches_are_sorted_by_a_number_first(spark):
+    rows = spark.range(9).selectExpr("string(id % 2) AS bh", "'area' AS kind", "string(id) AS carno", "timestamp_seconds(id) AS pos_time",
+                                     "1D AS pos_lat", "1D AS pos_lon")
+    assert re.search(r"Window \[.*\], \[_group#", _plan(occ.vehicle_stats(rows)))
