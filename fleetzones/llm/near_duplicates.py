@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from fleetzones.llm.graph import components
 from fleetzones.llm.groups import sorted_groups
+from fleetzones.llm.remembered import forget
 from fleetzones.llm.shingles import mix, shingle_set
 from fleetzones.llm.store import settled
 
@@ -51,6 +52,7 @@ def _sketches(words: int, bands: int, rows: int):
     salt = mix(np.arange(1, bands + 1, dtype=np.uint64))
 
     def run(batches):
+        forget()
         for batch in batches:
             sizes, contents, keys, offsets = [], [], [], [0]
             for text in batch.column(1):

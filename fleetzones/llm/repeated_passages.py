@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetzones.llm.groups import sorted_groups
+from fleetzones.llm.remembered import forget
 from fleetzones.llm.shingles import mix, runs, word_hashes
 from fleetzones.llm.store import settled, written
 
@@ -46,6 +47,7 @@ def _super_kmers(hashes: np.ndarray, window: int, seed: int) -> tuple[np.ndarray
 
 def _minimisers(window: int, seed: int):
     def run(batches):
+        forget()
         for batch in batches:
             ids, keys, weights = [], [], []
             for row, text in zip(batch.column(0).to_pylist(), batch.column(1)):

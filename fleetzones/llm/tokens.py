@@ -14,6 +14,8 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 from tokenizers import Tokenizer
 
+from fleetzones.llm.remembered import remembered
+
 #: Words a worker remembers before it starts afresh.
 REMEMBERED = 1_200_000
 #: What may follow a letter or digit without changing its word's ids.
@@ -74,15 +76,9 @@ class WordEncoder:
         yield from self._block(block)
 
 
-_encoders: dict[int, WordEncoder] = {}
-
-
 def word_encoder(definition: str) -> WordEncoder:
     """The worker's encoder for a tokenizer definition, made on first use."""
-    key = hash(definition)
-    if key not in _encoders:
-        _encoders[key] = WordEncoder(definition)
-    return _encoders[key]
+    return remembered(("encoder", hash(definition)), lambda: WordEncoder(definition))
 
 
 def read_definition(path: str | None = None) -> str:

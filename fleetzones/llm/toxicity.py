@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetzones.llm.labelled import fit_logistic, held_out, prior_shift, sample_by_label, usable_labels
+from fleetzones.llm.remembered import forget, remembered
 from fleetzones.llm.store import settled, written
 
 #: Bytes in an n-gram: of the two models, then of the shared backoff.
@@ -63,6 +64,7 @@ def _count_grams(batches):
     # texts, and above SHIFT bits those in toxic ones
     words: dict[bytes, int] = {}
     worth = {None: 0, 0: 1, 1: 1 << SHIFT}
+    forget()
 
     def counted():
         # the arrays take many times the words' own room, so only some words have theirs at a time
@@ -263,12 +265,6 @@ def _scored(scores: DataFrame, id_col: str, parts: int, part: int, threshold: fl
                          (F.col("score") >= threshold).cast("int").alias("predicted"))
 
 
-_scores: dict[str, WordScores] = {}
-
-
 def scores_of(key: str, shared) -> WordScores:
     """The worker's word scores for the broadcast model named ``key``, made on first use."""
-    if key not in _scores:
-        _scores.clear()
-        _scores[key] = WordScores(*shared.value)
-    return _scores[key]
+    return remembered(("scores", key), lambda: WordScores(*shared.value))
