@@ -10,8 +10,11 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from fleetzones.llm.remembered import remembered
@@ -22,7 +25,14 @@ REMEMBERED = 1_200_000
 _TAIL = b".,;:!?%&$*#"
 _LETTER_LAST = re.compile(rb"[a-z0-9]\Z|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]\Z").search
 #: Bytes of text whose new words are looked up together.
-BLOCK = 1 << 20
+BLOCK = 1 << 23
+#: New words that go through the tokenizer as one text; it takes far more memory than they do.
+TOGETHER = 1 << 14
+
+
+def _retyped(texts: pa.Array, kind: pa.DataType) -> pa.Array:
+    """The same bytes as texts or as binary values; they needn't be valid UTF-8."""
+    return pa.Array.from_buffers(kind, len(texts), texts.buffers(), offset=texts.offset)
 
 
 class WordEncoder:
@@ -41,28 +51,39 @@ class WordEncoder:
             if body != word and _LETTER_LAST(body):
                 parted.append((word, body, word[len(body):]))
         plain = words.difference(w for w, _, _ in parted).union(b for _, b, _ in parted).union(t for _, _, t in parted)
-        self._encode(list(plain.difference(self.ids)))
+        unknown = list(plain.difference(self.ids))
+        for at in range(0, len(unknown), TOGETHER):
+            self._encode(unknown[at:at + TOGETHER])
         self.ids.update((word, self.ids[body] + self.ids[tail]) for word, body, tail in parted)
 
     def _encode(self, words: list[bytes]) -> None:
         """One text of all the words costs far less than many short ones."""
-        texts = [w.decode("utf-8", "replace") for w in words]
-        found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
-        first = np.fromiter((begin for begin, _ in found.offsets), np.int64, len(found))
-        starts = np.cumsum([0, *(len(t) + 1 for t in texts)])
-        cuts = (4 * np.searchsorted(first, starts)).tolist()
+        text = b" ".join(words).decode("utf-8", "replace")
+        found = self.tokenizer.encode(text, add_special_tokens=False)
+        first = np.fromiter(chain.from_iterable(found.offsets), np.int64, 2 * len(found))[::2]
+        spaces = np.flatnonzero(np.frombuffer(text.encode("utf-32-le"), "<u4") == ord(" "))
+        cuts = [0, *(4 * np.searchsorted(first, spaces)).tolist(), 4 * len(found)]
         ids = np.array(found.ids, "<u4").tobytes()
         self.ids.update(zip(words, map(ids.__getitem__, map(slice, cuts, cuts[1:]))))
 
     def _block(self, texts: list[bytes]) -> Iterator[bytes]:
         # special tokens are only such in their own spelling
-        words = [(t if b"<|" in t else t.lower()).split() for t in texts]
+        lowered = pa.array([t if b"<|" in t else t.lower() for t in texts], pa.large_binary())
+        words = pc.ascii_split_whitespace(_retyped(lowered, pa.large_string()))
+        # each different word is looked up once, however often the block holds it
+        coded = words.values.dictionary_encode()
+        different = _retyped(coded.dictionary, pa.large_binary()).to_pylist()
         if len(self.ids) > REMEMBERED:
             self.ids.clear()
-        if new := set().union(*words).difference(self.ids):
+        ids = list(map(self.ids.get, different))
+        # white space at either end leaves an empty word
+        if new := {word for word, known in zip(different, ids) if known is None and word}:
             self._learn(new)
-        for some in words:
-            yield b"".join(map(self.ids.__getitem__, some))
+        ids = [self.ids.get(word, b"") if known is None else known for word, known in zip(different, ids)]
+        joined = pa.array(ids, pa.large_binary()).take(coded.indices)
+        _, ends, data = joined.buffers()
+        cuts = np.frombuffer(ends, np.int64)[words.offsets.to_numpy()].tolist()
+        yield from (data[begin:end].to_pybytes() for begin, end in zip(cuts, cuts[1:]))
 
     def __call__(self, texts: Iterable[bytes | None]) -> Iterator[bytes]:
         """The ids of each text; none for null."""

@@ -130,6 +130,28 @@ def test_token_ids_equal_the_tokenizers(texts):
         assert np.frombuffer(ids, "<u4").tolist() == encode.tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+def test_a_word_is_looked_up_once_for_many_texts():
+    looked_up = []
+
+    class Watched(dict):
+        def get(self, word, default=None):
+            looked_up.append(word)
+            return super().get(word, default)
+
+        def __getitem__(self, word):
+            looked_up.append(word)
+            return super().__getitem__(word)
+
+    encode = WordEncoder(read_definition())
+    encode.ids = Watched()
+    texts = [b" red green ", None, b"Green red\n", b"", b" "] * 200
+    plain = [encode.tokenizer.encode((t or b"").decode(), add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encode(texts)] == plain
+    looked_up.clear()
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encode(texts)] == plain
+    assert looked_up.count(b"red") == looked_up.count(b"green") == 1
+
+
 def test_packing_places_every_id_once(spark, docs, texts):
     encode, got = WordEncoder(read_definition()), {}
     rows = pack_documents(docs, capacity=128).collect()
