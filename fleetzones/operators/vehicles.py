@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetzones.functions import (
     as_timestamp, haversine_m, is_finite, minus_minutes, parse_decimal, strip_ctl, utc_date, utc_hour,
 )
-from fleetzones.operators.sequences import previous_in_order, sessionize
+from fleetzones.operators.sequences import DEFAULT_BUCKET_SECONDS, by_stretch, previous_in_order, sessionize
 
 
 def _located():
@@ -23,9 +23,19 @@ def usable_pings(pings: DataFrame) -> DataFrame:
     return pings.where(F.col("carno").isNotNull() & F.col("pos_time").isNotNull() & _located())
 
 
-def distinct_positions(pings: DataFrame) -> DataFrame:
-    """Usable pings merged on (carno, pos_time, pos_lat, pos_lon)."""
-    return usable_pings(pings).select("carno", "pos_time", "pos_lat", "pos_lon").distinct()
+def distinct_positions(pings: DataFrame, stretch_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Usable pings merged on (carno, pos_time, pos_lat, pos_lon), each plate's
+    stretches of time together in one partition and named by ``_stretch``.
+
+    Repeats are found in the order of time and position, which what follows a plate's
+    route needs as well: rows are sorted once, and no table of them is held in memory."""
+    order = ["pos_time", "pos_lat", "pos_lon"]
+    # Adding zero turns -0.0 into 0.0, as merging equal numbers does.
+    located = usable_pings(pings).select("carno", "pos_time", *((F.col(c) + 0.0).alias(c) for c in order[1:]))
+    rows = by_stretch(located, ["carno"], "pos_time", stretch_seconds)
+    along = Window.partitionBy("carno", "_stretch").orderBy(*order)
+    time, lat, lon = (F.lag(c).over(along).eqNullSafe(F.col(c)) for c in order)
+    return rows.withColumn("_repeated", time & lat & lon).where(~F.col("_repeated")).drop("_repeated")
 
 
 def vehicle_daily_activity(pings: DataFrame) -> DataFrame:
@@ -77,12 +87,16 @@ def stale_vehicles(pings: DataFrame, as_of, minutes: int = 30) -> DataFrame:
 
 def vehicle_trips(pings: DataFrame, gap_minutes: int = 10) -> DataFrame:
     """Trips: runs of a plate's distinct pings with no silence longer than the gap."""
-    d = distinct_positions(pings)
-    s = sessionize(d, ["carno"], ["pos_time", "pos_lat", "pos_lon"], gap_minutes * 60)
-    first = F.min(F.struct("pos_time", "pos_lat", "pos_lon"))
-    last = F.max(F.struct("pos_time", "pos_lat", "pos_lon"))
-    return (s.groupBy("carno", "session_start")
-            .agg(first.alias("f"), last.alias("l"), F.count(F.lit(1)).alias("pings"))
+    gap = gap_minutes * 60
+    d = distinct_positions(pings, gap)
+    s = sessionize(d, ["carno"], ["pos_time", "pos_lat", "pos_lon"], gap, stretch_col="_stretch")
+    at = F.struct("pos_time", "pos_lat", "pos_lon")
+    # A stretch is all of one trip and sorted already; few rows are left to bring trips together.
+    parts = s.groupBy("carno", "_stretch").agg(
+        F.min("session_start").alias("session_start"), F.min(at).alias("f"), F.max(at).alias("l"),
+        F.count(F.lit(1)).alias("pings"))
+    return (parts.groupBy("carno", "session_start")
+            .agg(F.min("f").alias("f"), F.max("l").alias("l"), F.sum("pings").alias("pings"))
             .select("carno", F.col("f.pos_time").alias("trip_start"), F.col("l.pos_time").alias("trip_end"),
                     "pings", F.col("f.pos_lat").alias("start_lat"), F.col("f.pos_lon").alias("start_lon"),
                     F.col("l.pos_lat").alias("end_lat"), F.col("l.pos_lon").alias("end_lon")))
@@ -92,7 +106,7 @@ def gps_jumps(pings: DataFrame, limit_mps: float = 50.0) -> DataFrame:
     """Consecutive distinct pings of a plate implying a speed above the limit."""
     d = distinct_positions(pings)
     p = previous_in_order(d, ["carno"], ["pos_time", "pos_lat", "pos_lon"],
-                          ["pos_time", "pos_lat", "pos_lon"])
+                          ["pos_time", "pos_lat", "pos_lon"], stretch_col="_stretch")
     secs = F.unix_micros("pos_time") / 1e6 - F.unix_micros("prev_pos_time") / 1e6
     dist = haversine_m("prev_pos_lat", "prev_pos_lon", "pos_lat", "pos_lon")
     return (p.where(F.col("prev_pos_time").isNotNull() & (F.col("pos_time") > F.col("prev_pos_time")))

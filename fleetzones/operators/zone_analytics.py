@@ -124,7 +124,7 @@ def road_speeds(pings: DataFrame, zones: DataFrame, minutes: int = defaults.WIND
     of one plate that both lie on the road, at most ``gap_minutes`` apart."""
     order = ["pos_time", "pos_lat", "pos_lon"]
     micros = F.unix_micros("pos_time") - F.unix_micros("prev_pos_time")
-    legs = (previous_in_order(distinct_positions(pings), ["carno"], order, order)
+    legs = (previous_in_order(distinct_positions(pings), ["carno"], order, order, stretch_col="_stretch").drop("_stretch")
             .withColumn("_s", micros / 1e6).where((F.col("_s") > 0) & (F.col("_s") <= gap_minutes * 60)))
     squares = (zone_boxes(zones, half_width).where(F.col("kind") == "road")
                .select("bh", "min_lon", "max_lon", "min_lat", "max_lat"))

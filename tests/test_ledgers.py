@@ -62,6 +62,18 @@ def test_trip_began_where_its_pickup_was_first_reported(spark):
     assert r.distance_m == pytest.approx(9620, rel=0.01)
 
 
+def test_vehicle_trips_of_repeated_and_odd_pings(spark):
+    rows = [ping("1", "A", 0, 120, "-0"), ping("2", "A", 0, 120, " 0.0"),  # one position, written in two ways
+            ping("3", "A", 0, 119, 1), ping("4", "A", 9.5, 120, 2), ping("5", "A", 19.5, 120, 3),
+            ping("6", "A", 29.6, 120, 4), ping("7", "A", 3000, 120, 5), ping("8", "A", 3001, 120, 6),
+            ping("9", "A", 25, "x", 4), ping("10", "A", 25, 120, None), ping("11", None, 25, 120, 4),
+            ping("12", "A", 25, 120, 4, pos_time=None), ping("13", "", 25, 120, 4)]
+    got = vehicles.vehicle_trips(pings_union(feed(spark, rows), feed(spark, rows[:4]))).collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, [
+        ("A", at(0), at(19.5), 4, 0.0, 120.0, 3.0, 120.0), ("A", at(29.6), at(29.6), 1, 4.0, 120.0, 4.0, 120.0),
+        ("A", at(3000), at(3001), 2, 5.0, 120.0, 6.0, 120.0), ("", at(25), at(25), 1, 4.0, 120.0, 4.0, 120.0)]))
+
+
 ROAD = [("1", "R", "made up", 120.1, 30.1, "路线"), ("2", "R", "made up", 120.101, 30.1, "路线")]
 
 

@@ -26,6 +26,12 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _executed(df) -> str:
+    """The plan as it ran; what was reused stands in it once."""
+    df.collect()
+    return _plan(df).split("== Initial Plan ==")[0]
+
+
 def _data() -> str:
     return os.path.join(data_root(), "sf0.001")
 
@@ -74,6 +80,12 @@ def test_sessions_are_those_of_sessionize(spark, gap):
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
 
 
+def test_trips_read_and_move_pings_once(spark):
+    plan = _executed(fq.vehicle_trips(spark, _data()))
+    assert plan.count("FileScan parquet") == 2, plan  # one for each feed
+    assert not re.search(r"Exchange hashpartitioning\([^\n]*pos_lat", plan), plan
+
+
 def test_summary_moves_no_times(spark):
     plan = _plan(oq.occupancy_by_window(spark, _data()))
     assert not re.search(r"Exchange hashpartitioning\([^)]*pos_time", plan) and "Window [" not in plan
