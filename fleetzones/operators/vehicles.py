Vehicle utilisation (vehicle_utilisation): merge repeated pings where their legs are found

Symptom: vehicle_utilisation wrote 247 MB of shuffle data and read 356 MB for 0.10 GB of feeds.
Evidence: Pings went to one partition by time and position, to gather the pickups of repeats, and then all moved again to the partition of their plate and ten minutes.
Fix: Pings move once, to their plate and ten minutes. The sort that finds each previous position also puts repeats side by side, so their pickups are gathered there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1749 -> 888 s, shuffle 7.05 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 0.52 GB, longest task 34 -> 22 s, peak JVM execution memory of a task 319 -> 344 MB; at 6 GB of input CPU 7940 -> 3531 s, shuffle 44.24 -> 8.00 GB, spill 0.00 -> 0.00 GB, read 6.27 -> 3.13 GB, longest task 45 -> 28 s, peak JVM execution memory of a task 361 -> 348 MB; with hot keys, at 1 GB of input CPU 1630 -> 922 s, shuffle 6.66 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 0.52 GB, longest task 34 -> 22 s, peak JVM execution memory of a task 319 -> 340 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetzones.functions import (
@@ -23,19 +23,23 @@ def usable_pings(pings: DataFrame) -> DataFrame:
     return pings.where(F.col("carno").isNotNull() & F.col("pos_time").isNotNull() & _located())
 
 
-def distinct_positions(pings: DataFrame, stretch_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def distinct_positions(pings: DataFrame, stretch_seconds: int = DEFAULT_BUCKET_SECONDS, **merged: Column) -> DataFrame:
     """Usable pings merged on (carno, pos_time, pos_lat, pos_lon), each plate's
     stretches of time together in one partition and named by ``_stretch``.
+    ``merged`` adds columns: aggregates of the pings that were merged.
 
     Repeats are found in the order of time and position, which what follows a plate's
     route needs as well: rows are sorted once, and no table of them is held in memory."""
     order = ["pos_time", "pos_lat", "pos_lon"]
     # Adding zero turns -0.0 into 0.0, as merging equal numbers does.
-    located = usable_pings(pings).select("carno", "pos_time", *((F.col(c) + 0.0).alias(c) for c in order[1:]))
+    located = usable_pings(pings).withColumns({c: F.col(c) + 0.0 for c in order[1:]})
     rows = by_stretch(located, ["carno"], "pos_time", stretch_seconds)
     along = Window.partitionBy("carno", "_stretch").orderBy(*order)
+    repeats = along.rangeBetween(Window.currentRow, Window.currentRow)
     time, lat, lon = (F.lag(c).over(along).eqNullSafe(F.col(c)) for c in order)
-    return rows.withColumn("_repeated", time & lat & lon).where(~F.col("_repeated")).drop("_repeated")
+    return (rows.select("carno", "_stretch", *order, *(v.over(repeats).alias(c) for c, v in merged.items()),
+                        (time & lat & lon).alias("_repeated"))
+            .where(~F.col("_repeated")).drop("_repeated"))
 
 
 def vehicle_daily_activity(pings: DataFrame) -> DataFrame:
@@ -123,9 +127,9 @@ def utilisation(pings: DataFrame, gap_minutes: int = 10, limit_mps: float = 50.0
     order = ["pos_time", "pos_lat", "pos_lon"]
     pickup = F.struct(parse_decimal("getpos_lat").alias("lat"), parse_decimal("getpos_lon").alias("lon"))
     known = pickup["lat"].isNotNull() & pickup["lon"].isNotNull()
-    merged = usable_pings(pings).groupBy("carno", *order).agg(F.collect_set(F.when(known, pickup)).alias("pickups"))
+    positions = distinct_positions(pings.withColumn("pickup", F.when(known, pickup)), pickups=F.collect_set("pickup"))
     seconds = (F.unix_micros("pos_time") - F.unix_micros("prev_pos_time")) / 1e6
-    legs = (previous_in_order(merged, ["carno"], order, [*order, "pickups"])
+    legs = (previous_in_order(positions, ["carno"], order, [*order, "pickups"], stretch_col="_stretch")
             .select("carno", utc_date("prev_pos_time").alias("day"), seconds.alias("s"),
                     haversine_m("prev_pos_lat", "prev_pos_lon", "pos_lat", "pos_lon").alias("m"),
                     F.arrays_overlap("pickups", "prev_pickups").alias("hired"))

@@ -74,6 +74,15 @@ def test_vehicle_trips_of_repeated_and_odd_pings(spark):
         ("A", at(3000), at(3001), 2, 5.0, 120.0, 6.0, 120.0), ("", at(25), at(25), 1, 4.0, 120.0, 4.0, 120.0)]))
 
 
+def test_repeats_of_a_position_bring_their_pickups_together(spark):
+    p, q = ({"getpos_lat": lat, "getpos_lon": "120"} for lat in ("30.1", "30.2"))
+    rows = [ping("1", "A", 0, 120, 30, **p), ping("2", "A", 1, 120, 30, **q), ping("3", "A", 1, "120.0", 30, **p),
+            ping("4", "A", 1, 120, 30), ping("5", "A", 2, 120, 30, **q), ping("6", "A", 5, 120, 30, getpos_lat="30.2"),
+            ping("7", None, 6, 120, 30, **q), ping("8", "A", 16, 120, 30, **q)]
+    (r,) = vehicles.utilisation(pings_union(feed(spark, rows), feed(spark, rows[:3]))).collect()
+    assert (r.carno, r.hired_minutes, r.empty_minutes, r.hired_km, r.hired_share) == ("A", 2.0, 3.0, 0.0, 0.4)
+
+
 ROAD = [("1", "R", "made up", 120.1, 30.1, "路线"), ("2", "R", "made up", 120.101, 30.1, "路线")]
 
 

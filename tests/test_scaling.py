@@ -80,8 +80,9 @@ def test_sessions_are_those_of_sessionize(spark, gap):
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
 
 
-def test_trips_read_and_move_pings_once(spark):
-    plan = _executed(fq.vehicle_trips(spark, _data()))
+@pytest.mark.parametrize("query", [fq.vehicle_trips, fq.vehicle_utilisation])
+def test_routes_read_and_move_pings_once(spark, query):
+    plan = _executed(query(spark, _data()))
     assert plan.count("FileScan parquet") == 2, plan  # one for each feed
     assert not re.search(r"Exchange hashpartitioning\([^\n]*pos_lat", plan), plan
 
