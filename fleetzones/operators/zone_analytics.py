Road speeds (road_speeds): move only the distance of a leg, not both its ends

Symptom: road_speeds wrote 154 MB of shuffle data and read 252 MB for 0.10 GB of feeds, after the change that moves pings once.
Evidence: 28 MB of that came from merging legs that lie in several squares of a road; each was moved with the times and positions of both its ends.
Fix: The distance is worked out before the merge. A leg then moves with its plate, the position it leaves, its seconds and its metres.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1244 -> 847 s, shuffle 4.97 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.49 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 336 -> 352 MB; at 6 GB of input CPU 5279 -> 3012 s, shuffle 30.25 -> 8.75 GB, spill 0.00 -> 0.00 GB, read 5.90 -> 2.95 GB, longest task 25 -> 18 s, peak JVM execution memory of a task 453 -> 487 MB; with hot keys, at 1 GB of input CPU 1173 -> 858 s, shuffle 4.74 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.49 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 336 -> 352 MB.

@@ -124,14 +124,16 @@ def road_speeds(pings: DataFrame, zones: DataFrame, minutes: int = defaults.WIND
     of one plate that both lie on the road, at most ``gap_minutes`` apart."""
     order = ["pos_time", "pos_lat", "pos_lon"]
     micros = F.unix_micros("pos_time") - F.unix_micros("prev_pos_time")
-    legs = (previous_in_order(distinct_positions(pings), ["carno"], order, order, stretch_col="_stretch").drop("_stretch")
+    legs = (previous_in_order(distinct_positions(pings), ["carno"], order, order, stretch_col="_stretch")
             .withColumn("_s", micros / 1e6).where((F.col("_s") > 0) & (F.col("_s") <= gap_minutes * 60)))
     squares = (zone_boxes(zones, half_width).where(F.col("kind") == "road")
                .select("bh", "min_lon", "max_lon", "min_lat", "max_lat"))
-    ends = join_points_to_boxes(legs, squares).select(*legs.columns, "bh").distinct()
+    # The plate and the position it leaves name a leg, so of its end only the distance is moved.
+    metres = haversine_m("prev_pos_lat", "prev_pos_lon", "pos_lat", "pos_lon")
+    ends = (join_points_to_boxes(legs, squares)
+            .select("carno", "prev_pos_time", "prev_pos_lat", "prev_pos_lon", "_s", metres.alias("_m"), "bh").distinct())
     both = (join_points_to_boxes(ends, squares.withColumnRenamed("bh", "_from"), lon="prev_pos_lon", lat="prev_pos_lat")
             .where(F.col("_from") == F.col("bh")).select(*ends.columns).distinct())
-    metres = haversine_m("prev_pos_lat", "prev_pos_lon", "pos_lat", "pos_lon")
     return both.groupBy(window_floor("prev_pos_time", minutes).alias("window_start"), "bh").agg(
         F.count(F.lit(1)).alias("legs"), F.count_distinct("carno").alias("vehicles"),
-        (3.6 * F.sum(metres) / F.sum("_s")).alias("mean_speed_kmh"))
+        (3.6 * F.sum("_m") / F.sum("_s")).alias("mean_speed_kmh"))

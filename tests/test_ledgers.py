@@ -95,6 +95,15 @@ def test_road_speed(spark):
     assert r.mean_speed_kmh == pytest.approx(96.2 * 60 / 1000, rel=0.01)
 
 
+def test_leg_counts_once_where_squares_of_a_road_overlap(spark):
+    road = [(str(i), "R", "made up", 120.1 + i / 20_000, 30.1, "路线") for i in range(3)]
+    rows = [ping("1", "A", 29, 120.10003, 30.1), ping("2", "A", 30, 120.10004, 30.1), ping("3", None, 31, 120.1, 30.1),
+            ping("4", "A", 31, None, 30.1), ping("5", "B", 29, 120.10003, 30.1), ping("6", "B", 29.5, 120.10004, 30.1)]
+    (r,) = zone_analytics.road_speeds(pings_union(feed(spark, rows), feed(spark, rows)), zones(spark, road)).collect()
+    assert (r.window_start, r.legs, r.vehicles) == (T0, 2, 2)
+    assert r.mean_speed_kmh == pytest.approx(3.6 * 2 * 0.962 / 90, rel=0.01)
+
+
 def test_run_counts_merge_road_pings_only(spark):
     area = [("3", "Q", "made up", 121.0, 31.0, "区域"), ("4", "Q", "made up", 121.1, 31.1, "区域")]
     rows = [ping("1", "A", 0, 120.1, 30.1), ping("2", None, 0, 120.1, 30.1)]

@@ -80,11 +80,11 @@ def test_sessions_are_those_of_sessionize(spark, gap):
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
 
 
-@pytest.mark.parametrize("query", [fq.vehicle_trips, fq.vehicle_utilisation])
+@pytest.mark.parametrize("query", [fq.vehicle_trips, fq.vehicle_utilisation, fq.road_speeds])
 def test_routes_read_and_move_pings_once(spark, query):
     plan = _executed(query(spark, _data()))
-    assert plan.count("FileScan parquet") == 2, plan  # one for each feed
-    assert not re.search(r"Exchange hashpartitioning\([^\n]*pos_lat", plan), plan
+    assert plan.count("FileScan parquet [carno") == 2, plan  # one for each feed
+    assert not re.search(r"Exchange hashpartitioning\([^\n]*\bpos_lat", plan), plan
 
 
 def test_summary_moves_no_times(spark):
